@@ -31,6 +31,15 @@ def utc_date(ts) -> Column:
     return F.to_date(_col(ts))
 
 
+def instant(moment) -> Column:
+    """A fixed instant from an aware or UTC-naive ``datetime`` (independent of any zone setting)."""
+    import calendar
+    if moment.tzinfo is not None:
+        moment = moment.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+    seconds = calendar.timegm(moment.timetuple())
+    return F.timestamp_seconds(F.lit(seconds))
+
+
 def epoch_to_instant(seconds) -> Column:
     """Epoch seconds to an instant."""
     return F.timestamp_seconds(_col(seconds))
