@@ -17,18 +17,15 @@ def chronological_split(labelled: DataFrame, train_share: float = 0.8) -> DataFr
     """Add ``role``: per station, dates before the date at zero-based position
     ``floor(train_share * n)`` of its ``n`` distinct dates train; the rest test.
 
-    Targets of the last training dates reach into the test period; that
-    overlap is part of the method and is kept.
+    The date index is a dense rank over the station partitioning, so the split
+    needs no extra shuffle or join.  Targets of the last training dates reach
+    into the test period; that overlap is part of the method and is kept.
     """
-    dates = labelled.select("station_id", "date").distinct()
-    w = Window.partitionBy("station_id").orderBy("date")
-    ranked = dates.withColumn("_pos", F.row_number().over(w) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy("station_id")))
-    cut = ranked.where(F.col("_pos") == F.floor(F.col("_n") * train_share)).select(
-        "station_id", F.col("date").alias("_cut"))
-    df = labelled.join(cut, "station_id", "left")
-    role = F.when(F.col("_cut").isNull() | (F.col("date") < F.col("_cut")), F.lit("train")).otherwise(F.lit("test"))
-    return df.withColumn("role", role).drop("_cut")
+    di = F.dense_rank().over(Window.partitionBy("station_id").orderBy("date")) - 1
+    df = labelled.withColumn("_di", di)
+    df = df.withColumn("_n", F.max("_di").over(Window.partitionBy("station_id")) + 1)
+    role = F.when(F.col("_di") < F.floor(F.col("_n") * train_share), F.lit("train")).otherwise(F.lit("test"))
+    return df.withColumn("role", role).drop("_di", "_n")
 
 
 def validation_split(train: DataFrame, fit_share: float = 0.85) -> DataFrame:

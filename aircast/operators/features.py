@@ -135,18 +135,30 @@ TRAINING_COLUMNS = [
 
 
 def labelled_rows(clean: DataFrame, tz_col: str = "timezone") -> DataFrame:
-    """Hourly feature rows joined to the daily targets of their local date.
-
-    Both sides are partitioned by station, so the join reuses the feature
-    table's shuffle.  Rows with a null in the training columns are dropped,
-    which removes each station's first 72 rows and last three dates.  All 18
-    model inputs are kept; a missing pollutant stays null here and becomes 0
-    in the feature matrix.
+    """Hourly feature rows labelled with the daily targets of their local date.
+
+    ``target_day_0`` is the mean clipped AQI of the row's local date and
+    ``target_day_h`` that of the h-th next date the station has readings on.
+    Both are window functions over the station partitioning the hourly
+    features already use (a per-date mean, then a dense date index with
+    ``rangeBetween(h, h)`` frames), so labelling adds no shuffle and no join.
+    Rows with a null in the training columns are dropped, which removes each
+    station's first 72 rows and last three dates.  All 18 model inputs are
+    kept; a missing pollutant stays null here and becomes 0 in the matrix.
     """
     hourly = add_hourly_features(clean, tz_col)
-    targets = horizon_targets(clean, tz_col)
-    joined = hourly.join(targets, ["station_id", "date"], "left")
-    return joined.dropna("any", subset=TRAINING_COLUMNS)
+    y = aqi_fn.clip(F.col("aqi"), 0.0, config.AQI_CEILING)
+    per_date = Window.partitionBy("station_id", "date")
+    day_mean = F.try_divide(F.sum(y.cast(stats.EXACT)).over(per_date).cast("double"),
+                            F.count(y).over(per_date).cast("double"))
+    df = hourly.withColumn("target_day_0", day_mean)
+    df = df.withColumn("_di", F.dense_rank().over(Window.partitionBy("station_id").orderBy("date")))
+    ahead = {
+        f"target_day_{h}": F.first("target_day_0").over(
+            Window.partitionBy("station_id").orderBy("_di").rangeBetween(h, h))
+        for h in config.HORIZONS if h > 0
+    }
+    return df.withColumns(ahead).drop("_di").dropna("any", subset=TRAINING_COLUMNS)
 
 
 def training_set(clean: DataFrame, tz_col: str = "timezone") -> DataFrame:
