@@ -41,3 +41,27 @@ def metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scenarios")
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a landed table: files appearing in its folder become micro-batches.
+
+    A table stored as a folder of part files is streamed directly; a table
+    stored as one file is streamed from its parent folder with a file-name
+    filter.  The schema is taken from the table as it is now.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
