@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aircast import config
 from aircast.functions import aqi as aqi_fn
@@ -27,6 +28,11 @@ HOURLY_COLUMNS = [
 ]
 
 STORE_COLUMNS = ["station_id", "timestamp"] + config.FEATURE_COLUMNS
+STORE_SCHEMA = T.StructType(
+    [T.StructField("station_id", T.LongType()), T.StructField("timestamp", T.TimestampType())]
+    + [T.StructField(c, T.IntegerType() if c in ("hour", "day_of_week", "month", "is_weekend") else T.DoubleType())
+       for c in config.FEATURE_COLUMNS]
+)
 
 DAILY_COLUMNS = [
     "station_id", "date", "us_aqi", "us_aqi_max", "us_aqi_std",
