@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from aircast.operators import features as ft
 from aircast.operators import readings as rd
+from aircast.session import checkpoint_root
 from aircast.sources import store
 
 KEYS = ["station_id", "timestamp"]
@@ -42,9 +43,12 @@ def apply_batch(spark: SparkSession, batch: DataFrame, stations: DataFrame, out:
             F.col("_seq").isNull() | (F.col("ingest_seq") > F.col("_seq"))).drop("_seq")
     else:
         changed = incoming
-    changed = changed.persist()
+    # ``changed`` is defined against the current state, which the next step
+    # overwrites; a reliable checkpoint (in the shared checkpoint folder) fixes
+    # its rows first, so no later recomputation can see the new state.
+    checkpoint_root(spark)
+    changed = changed.checkpoint(eager=True)
     if changed.isEmpty():
-        changed.unpersist()
         return
     store.upsert(spark, changed, readings_path)
 
@@ -58,7 +62,6 @@ def apply_batch(spark: SparkSession, batch: DataFrame, stations: DataFrame, out:
         old = spark.read.parquet(features_path).join(starts, "station_id", "inner")
         replace = old.where(F.col("timestamp") >= F.col("_from")).select(*KEYS, "date")
     store.upsert(spark, fresh, features_path, replace=replace)
-    changed.unpersist()
 
 
 def start_refresh(spark: SparkSession, readings: DataFrame, stations: DataFrame, out: str, checkpoint: str,
