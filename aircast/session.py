@@ -60,3 +60,47 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/aircast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_package_on_executors(spark: SparkSession) -> None:
+    """Make ``aircast`` importable by Python workers (needed by ``mapInPandas`` jobs).
+
+    A one-task probe checks whether the workers can import it (for example
+    because it is installed on every node).  If not, the package is zipped
+    once into the shared work folder and added with ``addPyFile``, the same
+    mechanism as ``--py-files``.
+    """
+    import importlib.util
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+
+    def probe(_):
+        import importlib.util as iu
+        return iu.find_spec("aircast") is not None
+
+    if sc.parallelize([0], 1).map(probe).first():
+        _SHIPPED.add(app)
+        return
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        raise RuntimeError("aircast is not importable on the executors; install it there or pass it with --py-files")
+    folder = work_path(spark, "pyfiles").replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    package_dir = os.path.dirname(importlib.util.find_spec("aircast").origin)
+    archive = os.path.join(folder, "aircast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
