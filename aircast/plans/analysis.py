@@ -199,3 +199,6 @@ SELECT d.station_id, d.latest_date, d.latest_mean, d.mean_daily, d.peak_daily, t
        td.top_corr, ex.peak_weekday, ex.peak_hour, ex.low_weekday, ex.low_hour
 FROM d LEFT JOIN topcat tc USING (station_id) LEFT JOIN topd td USING (station_id) LEFT JOIN ex USING (station_id)
 """
+
+
+EDA_SUMMARY_SQL = EDA_REPORT_SQL
