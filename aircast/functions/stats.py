@@ -24,6 +24,38 @@ def exact_mean(c) -> Column:
     return F.try_divide(exact_sum(c), F.count(c).cast("double"))
 
 
+def pair_moment_aggs(x: str, y: str, tag: str) -> list[Column]:
+    """Plain sums over rows where both ``x`` and ``y`` are present, for ``pair_correlation``.
+
+    Simple ``sum``/``min``/``max`` aggregates keep a grouped aggregate of many
+    pairs inside generated code, unlike dozens of ``regr_*`` aggregates.
+    """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
+    return [
+        F.count_if(both).alias(f"{tag}_n"),
+        F.sum(xv).alias(f"{tag}_sx"), F.sum(yv).alias(f"{tag}_sy"),
+        F.sum(xv * xv).alias(f"{tag}_sxx"), F.sum(yv * yv).alias(f"{tag}_syy"), F.sum(xv * yv).alias(f"{tag}_sxy"),
+        F.min(xv).alias(f"{tag}_xlo"), F.max(xv).alias(f"{tag}_xhi"),
+        F.min(yv).alias(f"{tag}_ylo"), F.max(yv).alias(f"{tag}_yhi"),
+    ]
+
+
+def pair_correlation(tag: str) -> Column:
+    """Pearson correlation from ``pair_moment_aggs`` columns.
+
+    Null with fewer than two complete pairs or when either side is constant
+    (detected exactly with min and max, not from a rounded variance).
+    """
+    n = F.col(f"{tag}_n").cast("double")
+    sxx = F.col(f"{tag}_sxx") - F.col(f"{tag}_sx") * F.col(f"{tag}_sx") / n
+    syy = F.col(f"{tag}_syy") - F.col(f"{tag}_sy") * F.col(f"{tag}_sy") / n
+    sxy = F.col(f"{tag}_sxy") - F.col(f"{tag}_sx") * F.col(f"{tag}_sy") / n
+    varying = (F.col(f"{tag}_xlo") < F.col(f"{tag}_xhi")) & (F.col(f"{tag}_ylo") < F.col(f"{tag}_yhi"))
+    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    return F.when((F.col(f"{tag}_n") >= 2) & varying, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
 def pearson(x, y) -> Column:
     """Pearson correlation over pairwise-complete rows.
 

@@ -63,18 +63,23 @@ def _pairs():
 def correlation_matrix(readings: DataFrame) -> DataFrame:
     """All 81 ordered pairs of AQI and the eight pollutants per station (Pearson r).
 
-    One aggregate pass computes the 45 distinct pairs; the matrix is then
-    unfolded into long rows.  A pair is null with fewer than two complete rows
-    or a constant side; the diagonal is exactly 1 where defined.
+    One aggregate pass of plain sums over the 45 distinct pairs (each over its
+    pairwise-complete rows); the matrix is then unfolded into long rows.  A
+    pair is null with fewer than two complete rows or a constant side; the
+    diagonal is exactly 1 where defined.
     """
     v = with_display(readings)
-    aggs = []
-    for x, y in _pairs():
-        r = stats.pearson(x, y)
+    aggs, pairs = [], list(_pairs())
+    for i, (x, y) in enumerate(pairs):
+        aggs += stats.pair_moment_aggs(x, y, f"p{i}")
+    sums = v.groupBy("station_id").agg(*aggs)
+    cols = []
+    for i, (x, y) in enumerate(pairs):
+        r = stats.pair_correlation(f"p{i}")
         if x == y:
             r = F.when(r.isNotNull(), F.lit(1.0))
-        aggs.append(r.alias(f"{x}__{y}"))
-    wide = v.groupBy("station_id").agg(*aggs)
+        cols.append(r.alias(f"{x}__{y}"))
+    wide = sums.select("station_id", *cols)
     cells = []
     for x in VARIABLES:
         for y in VARIABLES:
@@ -83,10 +88,20 @@ def correlation_matrix(readings: DataFrame) -> DataFrame:
     return wide.select("station_id", F.inline(F.array(*cells)))
 
 
+def driver_correlations(readings: DataFrame) -> DataFrame:
+    """Per station, the correlation of display AQI with each pollutant, one column each."""
+    v = with_display(readings)
+    aggs = []
+    for i, p in enumerate(config.POLLUTANTS):
+        aggs += stats.pair_moment_aggs("aqi_display", p, f"d{i}")
+    sums = v.groupBy("station_id").agg(*aggs)
+    return sums.select("station_id", *[stats.pair_correlation(f"d{i}").alias(p)
+                                       for i, p in enumerate(config.POLLUTANTS)])
+
+
 def pollutant_drivers(readings: DataFrame) -> DataFrame:
     """Pollutants ranked by absolute correlation with AQI (nulls last, ties by name)."""
-    v = with_display(readings)
-    wide = v.groupBy("station_id").agg(*[stats.pearson("aqi_display", p).alias(p) for p in config.POLLUTANTS])
+    wide = driver_correlations(readings)
     long = wide.select("station_id", F.inline(F.array(*[
         F.struct(F.lit(p).alias("pollutant"), F.col(p).alias("r")) for p in config.POLLUTANTS])))
     w = Window.partitionBy("station_id").orderBy(F.abs("r").desc_nulls_last(), F.col("pollutant").asc())
