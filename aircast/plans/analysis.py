@@ -160,9 +160,14 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """
     out = output_dir or work_path(spark, "eda_report")
     t = eda_tables(spark, data_dir)
-    for name in ("daily_trend", "category_mix", "drivers", "weekday_hour"):
+    # The summary is built from the written tables, so each aggregate over the
+    # readings runs once.
+    for name in ("daily_trend", "category_mix", "drivers", "weekday_hour", "daily_means", "extremes"):
         t[name].write.mode("overwrite").parquet(f"{out}/{name}")
-    summary = an.eda_summary(t["daily_means"], t["category_mix"], t["drivers"], t["extremes"])
+    written = {name: spark.read.parquet(f"{out}/{name}") for name in ("daily_means", "category_mix", "drivers",
+                                                                        "extremes")}
+    summary = an.eda_summary(written["daily_means"], written["category_mix"], written["drivers"],
+                             written["extremes"])
     summary.write.mode("overwrite").json(f"{out}/summary")
     schema = summary.schema
     return spark.read.schema(schema).json(f"{out}/summary")
