@@ -159,18 +159,37 @@ def extreme_slots(slots: DataFrame) -> DataFrame:
     )
 
 
-def seeded_sample(readings: DataFrame, size: int = 2500, seed: int = 42) -> DataFrame:
+def seeded_sample(readings: DataFrame, size: int = 2500, seed: int = 42, slack: float | None = None) -> DataFrame:
     """Up to ``size`` distinct complete (PM2.5, AQI) rows per station, repeatable by seed.
 
-    Rows are ordered by a seeded hash of ``ingest_seq``, so the choice does not
-    depend on partitioning.  The rank filter runs as a per-partition group limit
-    before the shuffle, so at most ``size`` rows per station and map task move.
+    Rows are ordered by a seeded hash of ``ingest_seq`` (so the choice does not
+    depend on partitioning, and copies of one delivery share their position)
+    and the ``size`` smallest are kept, exactly.  No task ever ranks a whole
+    large station: an approximate distinct count per station sets a hash
+    threshold that keeps about ``size`` plus ``slack`` rows (default
+    ``8 * sqrt(size) + 64``; every row of a small station), only those rows are
+    de-duplicated and ranked, and a station that falls short of ``size`` below
+    its threshold is re-ranked exactly over all its rows.
     """
     v = with_display(readings).where(F.col("pm2_5").isNotNull() & F.col("aqi_display").isNotNull())
-    v = v.select("station_id", "ingest_seq", "pm2_5", "aqi_display").dropDuplicates(["ingest_seq"])
-    key = F.xxhash64(F.lit(seed), F.col("ingest_seq"))
-    w = Window.partitionBy("station_id").orderBy(key, F.col("ingest_seq"))
-    return v.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= size).drop("_r")
+    u = (F.pmod(F.xxhash64(F.lit(seed), F.col("ingest_seq")), F.lit(1 << 53)).cast("double") + 0.5) / float(1 << 53)
+    v = v.select("station_id", "ingest_seq", "pm2_5", "aqi_display").withColumn("_u", u)
+    est = v.groupBy("station_id").agg(F.approx_count_distinct("ingest_seq", 0.02).alias("_n"))
+    margin = size + (8.0 * size ** 0.5 + 64.0 if slack is None else slack)
+    # The distinct-count estimate may be a few percent high; aim 10% lower so the
+    # threshold keeps enough rows.
+    est = est.withColumn("_f", F.least(F.lit(1.0), F.lit(margin) / (F.col("_n") * 0.9)))
+    w = Window.partitionBy("station_id").orderBy("_u", "ingest_seq")
+    kept = v.join(est, "station_id").where(F.col("_u") < F.col("_f")).dropDuplicates(["ingest_seq"])
+    ranked = kept.withColumn("_r", F.row_number().over(w))
+    got = est.join(kept.groupBy("station_id").agg(F.count(F.lit(1)).alias("_k")), "station_id", "left")
+    short = got.where((F.coalesce(F.col("_k"), F.lit(0)) < size) & (F.col("_f") < 1.0)).select("station_id")
+    main = ranked.join(short, "station_id", "left_anti")
+    redo = v.join(short, "station_id", "left_semi").dropDuplicates(["ingest_seq"]).withColumn(
+        "_r", F.row_number().over(w))
+    cols = ["station_id", "ingest_seq", "pm2_5", "aqi_display"]
+    return (main.where(F.col("_r") <= size).select(*cols)
+            .unionByName(redo.where(F.col("_r") <= size).select(*cols)))
 
 
 def daily_display_means(known: DataFrame, tz_col: str = "timezone") -> DataFrame:

@@ -47,8 +47,14 @@ def unknown_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return readings.join(stations.select("station_id"), "station_id", "left_anti")
 
 
-def clean_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """De-duplicated readings of registered stations with zone and reference columns."""
+def clean_readings(readings: DataFrame, stations: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """De-duplicated readings of registered stations with zone and reference columns.
+
+    The arrival time is dropped unless asked for, so the scan does not read it
+    (columns inside the keep-last struct are not pruned by the optimizer).
+    """
+    if not keep_arrival and "received_at" in readings.columns:
+        readings = readings.drop("received_at")
     return known_stations(dedup_keep_last(readings), stations)
 
 
