@@ -139,6 +139,14 @@ def aqi_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("ingest_seq", x.alias("x"), lv.alias("level"), aqi_fn.level_color(lv).alias("color"))
 
 
+AQI_LEVEL_SQL = f"""
+SELECT ingest_seq, coalesce(us_aqi, aqi) AS x, {level('coalesce(us_aqi, aqi)')} AS level,
+  CASE {level('coalesce(us_aqi, aqi)')} {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in config.AQI_LEVEL_COLORS.items())}
+  END AS color
+FROM air_readings
+"""
+
+
 def aqi_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-band analysis category of each reading with a value."""
     r = tables.readings(spark, data_dir)
