@@ -41,6 +41,50 @@ def pair_moment_aggs(x: str, y: str, tag: str) -> list[Column]:
     ]
 
 
+def pairwise_moments(df, keys: list[str], variables: list[str], pairs: list[tuple[str, str]], prefix: str = "p"):
+    """Per group, the moments of every pair over its pairwise-complete rows.
+
+    One pass over the rows aggregates by group and null pattern (which of the
+    variables are present): count, sums, all cross products, minima and maxima
+    of the present variables.  A pair's moments are then sums over the patterns
+    in which both variables are present, an aggregate over a table of at most
+    ``2**len(variables)`` rows per group.  Columns are named like those of
+    ``pair_moment_aggs`` with tags ``{prefix}0``, ``{prefix}1``, ...
+    """
+    idx = {v: i for i, v in enumerate(variables)}
+    mask = None
+    for i, v in enumerate(variables):
+        bit = F.when(F.col(v).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+        mask = bit if mask is None else mask + bit
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs += [F.sum(v).alias(f"_s{idx[v]}") for v in variables]
+    for a in range(len(variables)):
+        for b in range(a, len(variables)):
+            aggs.append(F.sum(F.col(variables[a]) * F.col(variables[b])).alias(f"_p{a}_{b}"))
+    aggs += [F.min(v).alias(f"_lo{idx[v]}") for v in variables] + [F.max(v).alias(f"_hi{idx[v]}") for v in variables]
+    patterns = df.withColumn("_mask", mask).groupBy(*keys, "_mask").agg(*aggs)
+    out = []
+    for k, (x, y) in enumerate(pairs):
+        i, j = idx[x], idx[y]
+        need = (1 << i) | (1 << j)
+        both = (F.col("_mask").bitwiseAND(F.lit(need))) == need
+        a, b = min(i, j), max(i, j)
+        tag = f"{prefix}{k}"
+
+        def over(c):
+            return F.when(both, F.col(c))
+
+        out += [
+            F.coalesce(F.sum(over("_n")), F.lit(0)).alias(f"{tag}_n"),
+            F.sum(over(f"_s{i}")).alias(f"{tag}_sx"), F.sum(over(f"_s{j}")).alias(f"{tag}_sy"),
+            F.sum(over(f"_p{i}_{i}")).alias(f"{tag}_sxx"), F.sum(over(f"_p{j}_{j}")).alias(f"{tag}_syy"),
+            F.sum(over(f"_p{a}_{b}")).alias(f"{tag}_sxy"),
+            F.min(over(f"_lo{i}")).alias(f"{tag}_xlo"), F.max(over(f"_hi{i}")).alias(f"{tag}_xhi"),
+            F.min(over(f"_lo{j}")).alias(f"{tag}_ylo"), F.max(over(f"_hi{j}")).alias(f"{tag}_yhi"),
+        ]
+    return patterns.groupBy(*keys).agg(*out)
+
+
 def pair_correlation(tag: str) -> Column:
     """Pearson correlation from ``pair_moment_aggs`` columns.
 

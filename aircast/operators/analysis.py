@@ -63,16 +63,15 @@ def _pairs():
 def correlation_matrix(readings: DataFrame) -> DataFrame:
     """All 81 ordered pairs of AQI and the eight pollutants per station (Pearson r).
 
-    One aggregate pass of plain sums over the 45 distinct pairs (each over its
-    pairwise-complete rows); the matrix is then unfolded into long rows.  A
+    One pass over the readings aggregates by station and null pattern; each of
+    the 45 distinct pairs then takes its moments over its pairwise-complete
+    rows from that small table, and the matrix is unfolded into long rows.  A
     pair is null with fewer than two complete rows or a constant side; the
     diagonal is exactly 1 where defined.
     """
     v = with_display(readings)
-    aggs, pairs = [], list(_pairs())
-    for i, (x, y) in enumerate(pairs):
-        aggs += stats.pair_moment_aggs(x, y, f"p{i}")
-    sums = v.groupBy("station_id").agg(*aggs)
+    pairs = list(_pairs())
+    sums = stats.pairwise_moments(v, ["station_id"], VARIABLES, pairs, "p")
     cols = []
     for i, (x, y) in enumerate(pairs):
         r = stats.pair_correlation(f"p{i}")
@@ -91,10 +90,8 @@ def correlation_matrix(readings: DataFrame) -> DataFrame:
 def driver_correlations(readings: DataFrame) -> DataFrame:
     """Per station, the correlation of display AQI with each pollutant, one column each."""
     v = with_display(readings)
-    aggs = []
-    for i, p in enumerate(config.POLLUTANTS):
-        aggs += stats.pair_moment_aggs("aqi_display", p, f"d{i}")
-    sums = v.groupBy("station_id").agg(*aggs)
+    pairs = [("aqi_display", p) for p in config.POLLUTANTS]
+    sums = stats.pairwise_moments(v, ["station_id"], VARIABLES, pairs, "d")
     return sums.select("station_id", *[stats.pair_correlation(f"d{i}").alias(p)
                                        for i, p in enumerate(config.POLLUTANTS)])
 
