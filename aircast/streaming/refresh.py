@@ -27,6 +27,10 @@ from aircast.session import checkpoint_root
 from aircast.sources import store
 
 KEYS = ["station_id", "timestamp"]
+# Rows of history a recomputed row can look back on (the longest lag), and the
+# days of state read by default to find them.
+CONTEXT_ROWS = 72
+CONTEXT_DAYS = 7
 STATE_COLUMNS = ["station_id", "timestamp", "ingest_seq", "aqi", "us_aqi", "co", "no", "no2", "o3", "so2",
                  "pm2_5", "pm10", "nh3", "source", "timezone", "reference_aqi", "date"]
 
@@ -53,7 +57,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, stations: DataFrame, out:
     store.upsert(spark, changed, readings_path)
 
     starts = changed.groupBy("station_id").agg(F.min("timestamp").alias("_from"))
-    series = spark.read.parquet(readings_path).join(starts, "station_id", "inner")
+    series = affected_series(spark, readings_path, changed, starts)
     full = ft.add_hourly_features(series.drop("date"))
     fresh = (full.where(F.col("timestamp") >= F.col("_from"))
              .dropna("any", subset=ft.STORE_COLUMNS).select(*ft.STORE_COLUMNS, "date"))
@@ -64,6 +68,25 @@ def apply_batch(spark: SparkSession, batch: DataFrame, stations: DataFrame, out:
     store.upsert(spark, fresh, features_path, replace=replace)
 
 
+def affected_series(spark: SparkSession, readings_path: str, changed: DataFrame, starts: DataFrame) -> DataFrame:
+    """State rows needed to recompute each affected station from its first change on.
+
+    Only date partitions from ``CONTEXT_DAYS`` before the batch's earliest
+    change are read (partition pruning); a station with fewer than
+    ``CONTEXT_ROWS`` rows before its first change in that range (a sparse
+    series) is read in full instead.
+    """
+    first_date = changed.agg(F.min("date")).first()[0]
+    state = spark.read.parquet(readings_path)
+    recent = state.where(F.col("date") >= F.date_sub(F.lit(first_date), CONTEXT_DAYS)).join(starts, "station_id")
+    before = recent.where(F.col("timestamp") < F.col("_from")).groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("_k"))
+    sparse = starts.join(before, "station_id", "left").where(
+        F.coalesce(F.col("_k"), F.lit(0)) < CONTEXT_ROWS).select("station_id")
+    full = state.join(starts.join(sparse, "station_id", "left_semi"), "station_id")
+    return recent.join(sparse, "station_id", "left_anti").unionByName(full.select(*recent.columns))
+
+
 def start_refresh(spark: SparkSession, readings: DataFrame, stations: DataFrame, out: str, checkpoint: str,
                   available_now: bool = True):
     """Start the refresh query over a streaming readings DataFrame."""
