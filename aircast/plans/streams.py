@@ -42,6 +42,22 @@ def payload_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     return ingest.read_ingested(spark, out)
 
 
+PAYLOAD_STREAM_INGEST_SQL = """
+WITH b AS (SELECT response_id, station_id, json_extract(body, '$.list[*]') AS l FROM api_responses
+           WHERE provider = 'openweather' AND http_status = 200 AND json_valid(body)),
+e AS (SELECT response_id, station_id, unnest(l) AS e, unnest(range(len(l))) AS pos FROM b)
+SELECT response_id, CAST(pos AS INTEGER) AS pos, station_id,
+  to_timestamp(CAST(json_extract(e, '$.dt') AS BIGINT)) AS timestamp,
+  CAST(json_extract(e, '$.main.aqi') AS DOUBLE) AS aqi,
+  CASE WHEN json_extract(e, '$.components.pm2_5') IS NULL THEN 0.0
+       ELSE CAST(json_extract(e, '$.components.pm2_5') AS DOUBLE) END AS pm2_5,
+  CASE WHEN json_extract(e, '$.components.pm10') IS NULL THEN 0.0
+       ELSE CAST(json_extract(e, '$.components.pm10') AS DOUBLE) END AS pm10,
+  'openweather' AS source
+FROM e
+"""
+
+
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Streaming refresh that keeps hourly features equal to the batch result."""
     out = output_dir or work_path(spark, "incremental_refresh")

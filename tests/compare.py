@@ -34,6 +34,9 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
                 out[c] = pd.to_datetime(s).astype("datetime64[us]")
             elif isinstance(sample, (list, np.ndarray)):
                 out[c] = s.map(lambda v: None if v is None else tuple(v))
+            elif isinstance(sample, dict):
+                out[c] = s.map(lambda v: None if v is None else tuple(sorted(
+                    (k, None if x is None or (isinstance(x, float) and math.isnan(x)) else x) for k, x in v.items())))
     return out
 
 
@@ -44,7 +47,8 @@ def assert_same(spark_df, sql: str, data_dir: str, keys: list[str] | None = None
     want = _normalize(duck(sql, data_dir))
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), f"rows: spark {len(got)} vs sql {len(want)}"
-    order = keys or list(got.columns)
+    scalar = [c for c in got.columns if not (got[c].dtype == object and any(isinstance(v, tuple) for v in got[c]))]
+    order = keys or scalar
     got = got.sort_values(order, kind="mergesort", na_position="first").reset_index(drop=True)
     want = want.sort_values(order, kind="mergesort", na_position="first").reset_index(drop=True)
     for c in got.columns:
