@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aircast.session import ensure_utc
+
 READING_COLUMNS = [
     "ingest_seq", "station_id", "timestamp", "received_at", "aqi", "us_aqi",
     "co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3", "source",
@@ -11,7 +13,12 @@ READING_COLUMNS = [
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; Spark prunes columns and pushes filters into the scan."""
+    """Read ``<data_dir>/<name>.parquet``; Spark prunes columns and pushes filters into the scan.
+
+    Jobs derive station-local calendars from explicit zones, which needs a UTC
+    session time zone; it is set here, where every job starts.
+    """
+    ensure_utc(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -57,6 +64,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     stored as one file is streamed from its parent folder with a file-name
     filter.  The schema is taken from the table as it is now.
     """
+    ensure_utc(spark)
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
