@@ -24,23 +24,6 @@ def exact_mean(c) -> Column:
     return F.try_divide(exact_sum(c), F.count(c).cast("double"))
 
 
-def pair_moment_aggs(x: str, y: str, tag: str) -> list[Column]:
-    """Plain sums over rows where both ``x`` and ``y`` are present, for ``pair_correlation``.
-
-    Simple ``sum``/``min``/``max`` aggregates keep a grouped aggregate of many
-    pairs inside generated code, unlike dozens of ``regr_*`` aggregates.
-    """
-    both = F.col(x).isNotNull() & F.col(y).isNotNull()
-    xv, yv = F.when(both, F.col(x)), F.when(both, F.col(y))
-    return [
-        F.count_if(both).alias(f"{tag}_n"),
-        F.sum(xv).alias(f"{tag}_sx"), F.sum(yv).alias(f"{tag}_sy"),
-        F.sum(xv * xv).alias(f"{tag}_sxx"), F.sum(yv * yv).alias(f"{tag}_syy"), F.sum(xv * yv).alias(f"{tag}_sxy"),
-        F.min(xv).alias(f"{tag}_xlo"), F.max(xv).alias(f"{tag}_xhi"),
-        F.min(yv).alias(f"{tag}_ylo"), F.max(yv).alias(f"{tag}_yhi"),
-    ]
-
-
 def pairwise_moments(df, keys: list[str], variables: list[str], pairs: list[tuple[str, str]], prefix: str = "p"):
     """Per group, the moments of every pair over its pairwise-complete rows.
 
@@ -48,8 +31,9 @@ def pairwise_moments(df, keys: list[str], variables: list[str], pairs: list[tupl
     variables are present): count, sums, all cross products, minima and maxima
     of the present variables.  A pair's moments are then sums over the patterns
     in which both variables are present, an aggregate over a table of at most
-    ``2**len(variables)`` rows per group.  Columns are named like those of
-    ``pair_moment_aggs`` with tags ``{prefix}0``, ``{prefix}1``, ...
+    ``2**len(variables)`` rows per group.  Each pair ``k`` gets the columns
+    ``{prefix}{k}_n``, ``_sx``, ``_sy``, ``_sxx``, ``_syy``, ``_sxy``, ``_xlo``,
+    ``_xhi``, ``_ylo`` and ``_yhi`` (count, sums, cross product, ranges).
     """
     idx = {v: i for i, v in enumerate(variables)}
     mask = None
@@ -86,7 +70,7 @@ def pairwise_moments(df, keys: list[str], variables: list[str], pairs: list[tupl
 
 
 def pair_correlation(tag: str) -> Column:
-    """Pearson correlation from ``pair_moment_aggs`` columns.
+    """Pearson correlation from the ``pairwise_moments`` columns of one pair.
 
     Null with fewer than two complete pairs or when either side is constant
     (detected exactly with min and max, not from a rounded variance).
@@ -98,17 +82,3 @@ def pair_correlation(tag: str) -> Column:
     varying = (F.col(f"{tag}_xlo") < F.col(f"{tag}_xhi")) & (F.col(f"{tag}_ylo") < F.col(f"{tag}_yhi"))
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
     return F.when((F.col(f"{tag}_n") >= 2) & varying, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-
-
-def pearson(x, y) -> Column:
-    """Pearson correlation over pairwise-complete rows.
-
-    Null with fewer than two pairs or when either side is constant, where
-    ``corr`` would raise a division error under ANSI mode.
-    """
-    x, y = _col(x), _col(y)
-    sxy = F.regr_sxy(y, x)
-    sxx = F.regr_sxx(y, x)
-    syy = F.regr_syy(y, x)
-    denom = F.sqrt(sxx * syy)
-    return F.when((F.regr_count(y, x) >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, denom))

@@ -18,19 +18,6 @@ from aircast.functions import timefmt
 VARIABLES = ["aqi_display"] + config.POLLUTANTS
 WEEKDAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
-# Display label of each pollutant.
-POLLUTANT_LABELS = {
-    "co": "Carbon monoxide (CO)",
-    "no": "Nitric oxide (NO)",
-    "no2": "Nitrogen dioxide (NO2)",
-    "o3": "Ozone (O3)",
-    "so2": "Sulphur dioxide (SO2)",
-    "pm2_5": "Fine particles (PM2.5)",
-    "pm10": "Coarse particles (PM10)",
-    "nh3": "Ammonia (NH3)",
-}
-
-
 def with_display(readings: DataFrame) -> DataFrame:
     return readings.withColumn("aqi_display", F.coalesce(F.col("us_aqi"), F.col("aqi")))
 

@@ -92,14 +92,6 @@ def recent_daily_history(clean: DataFrame, days: int = 14) -> DataFrame:
     return recent.select("station_id", "date", F.col("value").alias("aqi"), "pm2_5", "pm10")
 
 
-def live_reading(clean: DataFrame) -> DataFrame:
-    """Each station's newest reading with a value: (station_id, date, aqi, pm2_5, pm10)."""
-    v = utc_value_rows(clean).where(F.col("value").isNotNull())
-    newest = v.groupBy("station_id").agg(
-        F.max_by(F.struct("date", "value", "pm2_5", "pm10"), "timestamp").alias("_r"))
-    return newest.select("station_id", "_r.date", F.col("_r.value").alias("aqi"), "_r.pm2_5", "_r.pm10")
-
-
 def splice_live_day(history: DataFrame, live: DataFrame) -> DataFrame:
     """Replace (or append) the history row of the live reading's date by that reading."""
     kept = history.join(live.select("station_id", "date"), ["station_id", "date"], "left_anti")
