@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,6 +64,7 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ensure_package_on_executors(spark: SparkSession) -> None:
@@ -71,17 +73,21 @@ def ensure_package_on_executors(spark: SparkSession) -> None:
     A one-task probe checks whether the workers can import it (for example
     because it is installed on every node).  If not, the package is zipped
     once into the shared work folder and added with ``addPyFile``, the same
-    mechanism as ``--py-files``.
+    mechanism as ``--py-files``.  Concurrent callers (models fitted from
+    threads) ship it once.
     """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    with _SHIP_LOCK:
+        if app not in _SHIPPED:
+            _ship(spark, sc, app)
+
+
+def _ship(spark: SparkSession, sc, app: str) -> None:
     import importlib.util
     import os
     import zipfile
 
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-
     def probe(_):
         import importlib.util as iu
         return iu.find_spec("aircast") is not None
