@@ -39,8 +39,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """Array of the words of a text (no words for a null or blank text)."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[\\x20\\x09-\\x0D]+"))
+    return F.array_remove(words_or_blank(text), "")
+
+
+def words_or_blank(text: Column) -> Column:
+    """The words of a text; one empty word for a null or blank text."""
+    return F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)), "[\\x20\\x09-\\x0D]+")
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
