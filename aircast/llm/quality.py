@@ -21,7 +21,7 @@ WINDOW = 8
 RULES = (
     ("length", "n_words >= 50", "n_words < 5"),
     ("symbols", "n_symbols <= 0.01 * word_chars", "n_symbols > 0.08 * word_chars"),
-    ("repeated_lines", "n_dup_lines = 0 and n_lines > 1", "n_dup_lines > 0.3 * n_lines"),
+    ("repeated_lines", "n_dup_lines = 0 and n_lines > 1", "n_dup_lines > 0.3 * n_lines and n_dup_lines > 2"),
     ("repeated_words", "n_repeat_words <= 0.05 * n_words and n_words >= 20", "n_repeat_words > 0.2 * n_words"),
     ("word_length", "word_chars between 3 * n_words and 10 * n_words", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
     ("capitals", "n_capitals <= 0.1 * word_chars", "n_capitals > 0.5 * word_chars"),
@@ -31,9 +31,9 @@ RULES = (
 # What votes are worth before anything is estimated: chances of a good, a bad and
 # no vote for good and for bad documents, and the share of good documents.  A bad
 # document fails one or two rules and passes the others, so a bad vote says much
-# and a good one little.  These beliefs weigh as much as the documents do, so
-# that faults which occur alone aren't taken for a kind of good document.
-GOOD_VOTES, BAD_VOTES, GOOD_SHARE, BELIEF = (0.85, 0.004, 0.146), (0.65, 0.25, 0.1), 0.8, 1.0
+# and a good one little.  These beliefs weigh four times as much as the documents
+# do, so that faults which occur alone aren't taken for a kind of good document.
+GOOD_VOTES, BAD_VOTES, GOOD_SHARE, BELIEF = (0.85, 0.004, 0.146), (0.65, 0.25, 0.1), 0.8, 4.0
 
 # Positions, in order, of the windows that occur twice or more, then the words they cover.
 _REPEATED = """
