@@ -16,7 +16,7 @@ cut into fragments, and documents are compared fragment by fragment:
 Nodes listed together are first compared with their neighbour in the list only,
 so that a large group of near copies soon is one component.  Then nodes of
 different components that are listed together are compared with each other.
-Pairs whose sizes, or whose 128-bit parity sketches (each differing n-gram
+Pairs whose sizes, or whose 512-bit parity sketches (each differing n-gram
 changes one bit), rule the threshold out are dropped before counting.
 """
 
@@ -41,6 +41,9 @@ _STEP, _MIX_A, _MIX_B = U(0x9E3779B97F4A7C15), U(0xBF58476D1CE4E5B9), U(0x94D049
 # Fragments in which overlaps are counted.
 COUNT_BITS = 3
 
+# 64-bit columns of a set's parity sketch.
+PARITY = [f"parity_{i}" for i in range(8)]
+
 # Sizes of sets that are listed together: each band's upper end over its lower end.
 BAND_GROWTH = 1.5
 
@@ -137,12 +140,13 @@ def _fragment_starts(count: int) -> np.ndarray:
 
 
 def _parity(grams: np.ndarray) -> np.ndarray:
-    """128 bits, each the parity of the n-grams that fall on it, as two numbers."""
-    odd = np.bincount((grams & U(127)).astype(np.int64), minlength=128) & 1
+    """Bits that are each the parity of the n-grams that fall on it, as 64-bit numbers."""
+    size = 64 * len(PARITY)
+    odd = np.bincount((grams & U(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-NODES = "doc_id long, n_shingles int, node long, parity_a long, parity_b long, keys array<long>"
+NODES = f"doc_id long, n_shingles int, node long, {' long, '.join(PARITY)} long, keys array<long>"
 FRAGMENTS = "node long, fragment int, grams array<long>"
 
 
@@ -174,9 +178,9 @@ def _nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
             parity = np.array([_parity(s) for s in sets])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()),
-                 pa.array([_node_id(s) for s in sets], pa.int64()), pa.array(parity[:, 0]), pa.array(parity[:, 1]),
+                 pa.array([_node_id(s) for s in sets], pa.int64()), *(pa.array(c) for c in parity.T),
                  _lists([listing.keys(s) for s in sets])],
-                names=["doc_id", "n_shingles", "node", "parity_a", "parity_b", "keys"])
+                names=["doc_id", "n_shingles", "node", *PARITY, "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, NODES)
 
@@ -204,7 +208,7 @@ def _fragments(docs: DataFrame, width: int) -> DataFrame:
 def _possible(percent: int):
     """Whether sizes and parity sketches of nodes ``a`` and ``b`` allow a link."""
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    bits = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in ("parity_a", "parity_b"))
+    bits = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY)
     return (100 * small >= percent * large) & (percent * bits <= (100 - percent) * small)
 
 
