@@ -13,7 +13,7 @@ cut into fragments, and documents are compared fragment by fragment:
 3. **Overlaps.**  For candidates, the overlap is counted in each fragment
    separately and summed per pair.
 
-Nodes listed together are first compared with their neighbour in the list only,
+Nodes listed together are first compared with a few neighbours in the list only,
 so that a large group of near copies soon is one component.  Then nodes of
 different components that are listed together are compared with each other.
 Pairs whose sizes, or whose 512-bit parity sketches (each differing n-gram
@@ -39,7 +39,10 @@ U = np.uint64
 _STEP, _MIX_A, _MIX_B = U(0x9E3779B97F4A7C15), U(0xBF58476D1CE4E5B9), U(0x94D049BB133111EB)
 
 # Fragments in which overlaps are counted.
-COUNT_BITS = 3
+COUNT_BITS = 2
+
+# Nodes before it in a list that a node is compared with at first.
+NEIGHBOURS = 4
 
 # 64-bit columns of a set's parity sketch.
 PARITY = [f"parity_{i}" for i in range(8)]
@@ -240,8 +243,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     listed = full.where(F.size("keys") > 0).drop("doc_id").dropDuplicates(["node"])
     by_key = Window.partitionBy("key").orderBy("node")
     together = (listed.select("node", F.explode("keys").alias("key"))
-                .withColumns({"before": F.lag("node").over(by_key), "after": F.lead("node").over(by_key)})
-                .where("before is not null or after is not null").drop("after"))
+                .withColumns({f"before_{i}": F.lag("node", i).over(by_key) for i in range(1, NEIGHBOURS + 1)} | {"after": F.lead("node").over(by_key)})
+                .where("before_1 is not null or after is not null")
+                .select("node", "key", F.array_compact(F.array(*[f"before_{i}" for i in range(1, NEIGHBOURS + 1)])).alias("before")))
     together = stage(together.join(listed.drop("keys"), "node"), "shingle-listed")
 
     involved = classes.join(together.select("node").distinct(), "node", "left_semi").select(F.col("first_id").alias("doc_id"))
@@ -256,7 +260,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         return _overlapping(pairs, fragments, percent)
 
     sizes = together.drop("key", "before").distinct()
-    neighbours = together.where("before is not null").drop("key").distinct()
+    neighbours = together.withColumn("before", F.explode("before")).drop("key").distinct()
     links = stage(compared(neighbours, sizes, F.col("a.before") == F.col("b.node")), "shingle-links")
     parts = connected_components(links)
 
