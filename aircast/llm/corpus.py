@@ -37,6 +37,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sized_ids(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A column of numbers to join large rows with: staged, and broadcast if there are at most ``most`` (8 MB).
+
+    Beyond that the join shuffles the large rows, with the same result.
+    """
+    ids = stage(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def words(text: Column) -> Column:
     """Array of the words of a text (no words for a null or blank text)."""
     return F.array_remove(words_or_blank(text), "")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aircast.llm.components import connected_components
-from aircast.llm.corpus import WHITE_SPACE, documents, stage, text_slices
+from aircast.llm.corpus import WHITE_SPACE, documents, sized_ids, stage, text_slices
 from aircast.session import ensure_package_on_executors
 
 U = np.uint64
@@ -248,15 +248,16 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 .select("node", "key", F.array_compact(F.array(*[f"before_{i}" for i in range(1, NEIGHBOURS + 1)])).alias("before")))
     together = stage(together.join(listed.drop("keys"), "node"), "shingle-listed")
 
-    involved = classes.join(together.select("node").distinct(), "node", "left_semi").select(F.col("first_id").alias("doc_id"))
     own = docs.select(F.col("doc_id").cast("long"), "text").alias("d")
-    texts = own.join(involved.distinct().alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi")
-    fragments = stage(_fragments(texts, width).dropDuplicates(["node", "fragment"]), "shingle-fragments")
 
     def compared(a: DataFrame, b: DataFrame, condition) -> DataFrame:
-        pairs = a.alias("a").join(b.alias("b"), condition & _possible(percent)).select(
+        pairs = stage(a.alias("a").join(b.alias("b"), condition & _possible(percent)).select(
             F.col("a.node").alias("a"), F.col("b.node").alias("b"),
-            F.col("a.n_shingles").alias("n_a"), F.col("b.n_shingles").alias("n_b")).distinct()
+            F.col("a.n_shingles").alias("n_a"), F.col("b.n_shingles").alias("n_b")).distinct(), "shingle-pairs")
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        ids = sized_ids(classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id")).distinct())
+        texts = own.join(ids.alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi")
+        fragments = stage(_fragments(texts, width).dropDuplicates(["node", "fragment"]), "shingle-fragments")
         return _overlapping(pairs, fragments, percent)
 
     sizes = together.drop("key", "before").distinct()
@@ -286,11 +287,12 @@ def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     id.  Rows that share an id stay together if it is their group's smallest;
     of those that also share the text, one stays.
     """
-    groups = link_documents(docs, width, percent)
+    groups = stage(link_documents(docs, width, percent), "shingle-groups")
     gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(gone.unionByName(repeated).distinct(), "doc_id", "left_anti")
-    return once.unionByName(docs.join(repeated.join(gone, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    once = docs.join(sized_ids(gone.unionByName(repeated).distinct()), "doc_id", "left_anti")
+    again = sized_ids(repeated.join(gone, "doc_id", "left_anti"))
+    return once.unionByName(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:

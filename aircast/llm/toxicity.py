@@ -31,32 +31,44 @@ STEMS = (3, 4, 5)
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
-_STRONG_MARKS = re.compile(r"[!?]")
-_SYMBOLS = re.compile(r"[#*$%&@|<>]")
-_OBFUSCATED = re.compile(r"[^\W\d_][0-9@$*!]+[^\W\d_]|(?<![^\W\d_])[^\W\d_](?:[ .\-_][^\W\d_]){3,}(?![^\W\d_])")
+# Digits or marks inside a word.
+_OBFUSCATED = re.compile(r"(?<=[^\W\d_])[0-9@$*!]+(?=[^\W\d_])")
 
 FEATURES = ("lexicon_density", "lexicon_distinct", "lexicon_strongest", "lexicon_weight", "near_second_person",
-            "second_person", "capitals", "strong_marks", "symbols", "obfuscated", "length")
+            "second_person", "capitals", "strong_marks", "symbols", "obfuscated", "single_letters", "length")
 
 
 def _terms(word: str) -> list[str]:
     return [word] + [word[:n] + "*" for n in STEMS if len(word) >= n]
 
 
-def text_features(text: str, lexicon: dict[str, float]) -> list[float]:
-    """Dense features of one whole text, in the order of ``FEATURES``; all 0 for a text without words.
+class Lexicon:
+    """Weights of words, and of word beginnings marked with ``*``."""
 
-    ``lexicon`` maps words, and word beginnings marked with ``*``, to weights.
-    """
+    def __init__(self, weights: dict[str, float]):
+        self.weights = weights
+        self._words = frozenset(t for t in weights if t[-1] != "*")
+        self._stems = {n: frozenset(t[:-1] for t in weights if t[-1] == "*" and len(t) == n + 1) for n in STEMS}
+
+    def hits(self, words: set[str]) -> dict[str, float]:
+        """The words with an entry and their largest weight."""
+        found = words & self._words
+        for n, stems in self._stems.items():
+            if stems and not stems.isdisjoint({w[:n] for w in words}):
+                found |= {w for w in words if w[:n] in stems}
+        return {w: max(self.weights.get(t, 0.0) for t in _terms(w)) for w in found}
+
+
+def text_features(text: str, lexicon: Lexicon) -> list[float]:
+    """Dense features of one whole text, in the order of ``FEATURES``; all 0 for a text without words."""
     words = _WORD.findall(text.lower())
     if not words:
         return [0.0] * len(FEATURES)
-    hits = {w: max((lexicon.get(t, 0.0) for t in _terms(w)), default=0.0) for w in set(words)}
-    hits = {w: weight for w, weight in hits.items() if weight}
-    address = near = found = 0
-    last_address = last_hit = -10
+    hits = lexicon.hits(set(words))
+    near = found = 0
     weight = 0.0
-    if hits or not SECOND_PERSON.isdisjoint(words):
+    if hits:
+        last_address = last_hit = -10
         for i, word in enumerate(words):
             if word in hits:
                 found += 1
@@ -64,13 +76,13 @@ def text_features(text: str, lexicon: dict[str, float]) -> list[float]:
                 near += i - last_address <= 5
                 last_hit = i
             elif word in SECOND_PERSON:
-                address += 1
                 near += i - last_hit <= 5
                 last_address = i
     n, chars = len(words), len(text)
-    return [100 * found / n, float(len(hits)), max(hits.values(), default=0.0), 100 * weight / n, 100 * near / n, 100 * address / n,
-            len(_CAPITALS.findall(text)) / chars, len(_STRONG_MARKS.findall(text)) / chars,
-            len(_SYMBOLS.findall(text)) / chars, 100 * len(_OBFUSCATED.findall(text)) / n, math.log(n)]
+    return [100 * found / n, float(len(hits)), max(hits.values(), default=0.0), 100 * weight / n, 100 * near / n,
+            100 * sum(map(SECOND_PERSON.__contains__, words)) / n, len(_CAPITALS.findall(text)) / chars,
+            sum(map(text.count, "!?")) / chars, sum(map(text.count, "#*$%&@|<>")) / chars,
+            100 * len(_OBFUSCATED.findall(text)) / n, 100 * list(map(len, words)).count(1) / n, math.log(n)]
 
 
 def with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
@@ -80,8 +92,9 @@ def with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["features array<double>"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = Lexicon(lexicon)
         for batch in text_slices(batches):
-            values = np.array([text_features(t, lexicon) for t in batch.column("text").to_pylist()])
+            values = np.array([text_features(t, terms) for t in batch.column("text").to_pylist()])
             ends = pa.array(np.arange(len(values) + 1, dtype=np.int32) * len(FEATURES))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in others] + [pa.ListArray.from_arrays(ends, pa.array(values.ravel()))],
