@@ -34,7 +34,14 @@ def pairwise_moments(df, keys: list[str], variables: list[str], pairs: list[tupl
     ``2**len(variables)`` rows per group.  Each pair ``k`` gets the columns
     ``{prefix}{k}_n``, ``_sx``, ``_sy``, ``_sxx``, ``_syy``, ``_sxy``, ``_xlo``,
     ``_xhi``, ``_ylo`` and ``_yhi`` (count, sums, cross product, ranges).
+
+    All values are taken relative to the group's mean of their variable, so a
+    large offset with small changes loses no digits.
     """
+    means = df.groupBy(*keys).agg(*[F.avg(v).alias(f"_mean{i}") for i, v in enumerate(variables)])
+    means = means.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    df = df.join(means, same).withColumns({v: F.col(v) - F.col(f"_mean{i}") for i, v in enumerate(variables)})
     idx = {v: i for i, v in enumerate(variables)}
     mask = None
     for i, v in enumerate(variables):
@@ -80,5 +87,5 @@ def pair_correlation(tag: str) -> Column:
     syy = F.col(f"{tag}_syy") - F.col(f"{tag}_sy") * F.col(f"{tag}_sy") / n
     sxy = F.col(f"{tag}_sxy") - F.col(f"{tag}_sx") * F.col(f"{tag}_sy") / n
     varying = (F.col(f"{tag}_xlo") < F.col(f"{tag}_xhi")) & (F.col(f"{tag}_ylo") < F.col(f"{tag}_yhi"))
-    r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((F.col(f"{tag}_n") >= 2) & varying, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    r = F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))
+    return F.when((F.col(f"{tag}_n") >= 2) & varying & (sxx > 0) & (syy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))

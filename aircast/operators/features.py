@@ -172,10 +172,12 @@ def training_set(clean: DataFrame, tz_col: str = "timezone") -> DataFrame:
 
 
 def feature_vector_columns(df: DataFrame):
-    """The 18 inputs in model order as doubles; absent or null inputs are 0."""
+    """The 18 inputs in model order as doubles; absent or null inputs are 0, but an absent ``aqi`` is ``us_aqi``."""
     out = []
     for c in config.FEATURE_COLUMNS:
-        if c in df.columns:
+        if c == "aqi" and c not in df.columns and "us_aqi" in df.columns:
+            out.append(F.coalesce(F.col("us_aqi").try_cast("double"), F.lit(0.0)).alias(c))
+        elif c in df.columns:
             out.append(F.coalesce(F.col(c).try_cast("double"), F.lit(0.0)).alias(c))
         else:
             out.append(F.lit(0.0).alias(c))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aircast import config
@@ -189,28 +189,36 @@ def registry_sync(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Publish the newest metrics file's four models as new registry versions.
 
     When every configured model has a metrics line, one record per model is
-    appended to a copy of the registry (with its creation time, the file's run
-    and the parsed metrics) and the copy is pruned to the newest three versions
-    per name.  Returns the published versions (empty when preflight blocks).
+    appended to a copy of the registry: with an id of its own, its run's
+    artifact path, its creation time and all metric fields (null where the file
+    has none).  The copy is then pruned to the newest three versions per name.
+    When a model lacks its line, the copy is the registry unchanged.  What each
+    metrics file lacks is written beside it as ``preflight``.  Returns the
+    published versions (empty when blocked).
     """
     runs = tables.model_runs(spark, data_dir)
-    cands = reg.sync_candidates(tables.metric_rows(spark, data_dir), runs)
+    lines = tables.metric_rows(spark, data_dir)
     out = output_dir or work_path(spark, "registry_sync")
-    now = F.current_timestamp()
-    new_records = cands.select(
-        F.lit(None).cast("bigint").alias("record_id"),
-        reg.file_run_id(F.col("file_name")).alias("run_id"),
-        F.col("model").alias("label"), "registry_name", F.lit(None).cast("string").alias("model_kind"),
-        "version", F.lit(None).cast("string").alias("artifact_path"),
-        F.lit(len(config.FEATURE_COLUMNS)).alias("feature_count"), now.alias("created_at"),
-        F.struct(*[F.col(c).alias(c) for c in ("rmse", "mae", "r2")], F.col("fit_status")).alias("metrics"),
-    )
-    base = runs.select("record_id", "run_id", "label", "registry_name", "model_kind", "version", "artifact_path",
-                       "feature_count", "created_at",
-                       F.struct(*[F.col(f"metrics.{c}").alias(c) for c in ("rmse", "mae", "r2", "fit_status")]).alias("metrics"))
-    merged = base.unionByName(new_records)
-    ranked = reg.retention(merged, config.KEEP_VERSIONS)
-    ranked.where("keep").drop("_rank", "keep").write.mode("overwrite").parquet(f"{out}/model_runs")
+    reg.publish_preflight(lines, runs).write.mode("overwrite").parquet(f"{out}/preflight")
+    # Four rows at most, and one newest id.
+    cands = reg.sync_candidates(lines, runs).withColumn("run_id", reg.file_run_id(F.col("file_name")))
+    published = cands.count() > 0
+    kept = runs
+    if published:
+        last = runs.agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
+        known = {"rmse", "mae", "r2", "fit_status"}
+        metrics = F.struct(*[(F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in runs.schema["metrics"].dataType.fields])
+        kinds = runs.groupBy("registry_name").agg(F.max("model_kind").alias("model_kind"))
+        short = F.regexp_replace("registry_name", "^aqi_", "")
+        new_records = cands.join(kinds, "registry_name", "left").select(
+            (F.lit(last) + F.row_number().over(Window.orderBy("registry_name"))).alias("record_id"), "run_id",
+            F.col("model").alias("label"), "registry_name", "model_kind", "version",
+            F.concat(F.lit("models/"), "run_id", F.lit("/"), short, F.lit(".bin")).alias("artifact_path"),
+            F.lit(len(config.FEATURE_COLUMNS)).alias("feature_count"), F.current_timestamp().alias("created_at"), metrics.alias("metrics"))
+        merged = runs.unionByName(new_records.select(*[F.col(f.name).cast(f.dataType) for f in runs.schema.fields]))
+        kept = reg.retention(merged, config.KEEP_VERSIONS).where("keep").drop("_rank", "keep")
+    kept.write.mode("overwrite").parquet(f"{out}/model_runs")
     return cands.select("registry_name", "version", "rmse", "mae", "r2", "fit_status")
 
 
