@@ -38,9 +38,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def sized_ids(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """A column of numbers to join large rows with: staged, and broadcast if there are at most ``most`` (8 MB).
+    """Ids, or short rows, to join many rows with: staged, and broadcast if there are at most ``most`` (8 MB of ids).
 
-    Beyond that the join shuffles the large rows, with the same result.
+    Beyond that the join shuffles both sides, with the same result.
     """
     ids = stage(ids, "ids")
     return F.broadcast(ids) if ids.count() <= most else ids

@@ -17,7 +17,8 @@ Nodes listed together are first compared with a few neighbours in the list only,
 so that a large group of near copies soon is one component.  Then nodes of
 different components that are listed together are compared with each other.
 Pairs whose sizes, or whose 512-bit parity sketches (each differing n-gram
-changes one bit), rule the threshold out are dropped before counting.
+changes one bit), rule the threshold out are dropped before counting.  Sets of
+over ``WIDE_FROM`` n-grams fill such a sketch; they have one of 4096 bits besides.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ NEIGHBOURS = 4
 # 64-bit columns of a set's parity sketch.
 PARITY = [f"parity_{i}" for i in range(8)]
 
+WIDE_FROM, WIDE_BITS = 500, 4096
+
 # Sizes of sets that are listed together: each band's upper end over its lower end.
 BAND_GROWTH = 1.5
 
@@ -142,14 +145,13 @@ def _fragment_starts(count: int) -> np.ndarray:
     return np.array([(i << 64) // count for i in range(count)] + [(1 << 64) - 1], dtype=U)
 
 
-def _parity(grams: np.ndarray) -> np.ndarray:
+def _parity(grams: np.ndarray, size: int = 64 * len(PARITY)) -> np.ndarray:
     """Bits that are each the parity of the n-grams that fall on it, as 64-bit numbers."""
-    size = 64 * len(PARITY)
     odd = np.bincount((grams & U(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-NODES = f"doc_id long, n_shingles int, node long, {' long, '.join(PARITY)} long, keys array<long>"
+NODES = f"doc_id long, n_shingles int, node long, {' long, '.join(PARITY)} long, wide array<long>, keys array<long>"
 FRAGMENTS = "node long, fragment int, grams array<long>"
 
 
@@ -182,8 +184,9 @@ def _nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()),
                  pa.array([_node_id(s) for s in sets], pa.int64()), *(pa.array(c) for c in parity.T),
+                 _lists([_parity(s, WIDE_BITS) if len(s) > WIDE_FROM else np.zeros(0, np.int64) for s in sets]),
                  _lists([listing.keys(s) for s in sets])],
-                names=["doc_id", "n_shingles", "node", *PARITY, "keys"])
+                names=["doc_id", "n_shingles", "node", *PARITY, "wide", "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, NODES)
 
@@ -246,7 +249,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 .withColumns({f"before_{i}": F.lag("node", i).over(by_key) for i in range(1, NEIGHBOURS + 1)} | {"after": F.lead("node").over(by_key)})
                 .where("before_1 is not null or after is not null")
                 .select("node", "key", F.array_compact(F.array(*[f"before_{i}" for i in range(1, NEIGHBOURS + 1)])).alias("before")))
-    together = stage(together.join(listed.drop("keys"), "node"), "shingle-listed")
+    together = stage(together.join(listed.drop("keys", "wide"), "node"), "shingle-listed")
+    wide = sized_ids(rows.where(F.size("wide") > 0).select("node", "wide").dropDuplicates(["node"]), most=50_000)  # 26 MB
 
     own = docs.select(F.col("doc_id").cast("long"), "text").alias("d")
 
@@ -254,6 +258,12 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         pairs = stage(a.alias("a").join(b.alias("b"), condition & _possible(percent)).select(
             F.col("a.node").alias("a"), F.col("b.node").alias("b"),
             F.col("a.n_shingles").alias("n_a"), F.col("b.n_shingles").alias("n_b")).distinct(), "shingle-pairs")
+        large = F.least("n_a", "n_b") > WIDE_FROM
+        seen = (pairs.where(large).join(wide.withColumnsRenamed({"node": "a", "wide": "wide_a"}), "a")
+                .join(wide.withColumnsRenamed({"node": "b", "wide": "wide_b"}), "b")
+                .withColumn("bits", F.expr("aggregate(zip_with(wide_a, wide_b, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"))
+                .where(percent * F.col("bits") <= (100 - percent) * F.least("n_a", "n_b")))
+        pairs = stage(pairs.where(~large).unionByName(seen.select(*pairs.columns)), "shingle-pairs")
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         ids = sized_ids(classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id")).distinct())
         texts = own.join(ids.alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi")
