@@ -33,7 +33,7 @@ RULES = (
 # document fails one or two rules and passes the others, so a bad vote says much
 # and a good one little.  These beliefs weigh four times as much as the documents
 # do, so that faults which occur alone aren't taken for a kind of good document.
-GOOD_VOTES, BAD_VOTES, GOOD_SHARE, BELIEF = (0.85, 0.004, 0.146), (0.65, 0.25, 0.1), 0.8, 4.0
+GOOD_VOTES, BAD_VOTES, GOOD_SHARE, BELIEF = (0.85, 0.004, 0.146), (0.75, 0.15, 0.1), 0.8, 4.0
 
 # Positions, in order, of the windows that occur twice or more, then the words they cover.
 _REPEATED = """
