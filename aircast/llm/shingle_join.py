@@ -6,10 +6,12 @@ cut into fragments, and documents are compared fragment by fragment:
 1. **Sets.**  Each text becomes its sorted set of n-gram hashes.  Texts with
    equal sets are one node.
 2. **Candidates.**  Two sets above the threshold differ in at most d n-grams,
-   d depending on the smaller one's size.  Cut into more than d fragments they
-   agree completely on at least one.  So each node is listed under the
-   fingerprints of d + 1 fragments (a few more, so that empty ones need no
-   listing), and nodes listed together are candidates.  This misses no pair.
+   d depending on the smaller one's size.  These fall on fragments at random, so
+   among enough fragments one holds none of them and agrees completely: among
+   d + 1 for certain, among fewer with a chance of missing below ``MISS``, which
+   is less than that of two equal hashes.  Each node is listed under the
+   fingerprints of so many fragments (a few more, so that empty ones need no
+   listing), and nodes listed together are candidates.
 3. **Overlaps.**  For candidates, the overlap is counted in each fragment
    separately and summed per pair.
 
@@ -17,12 +19,15 @@ Nodes listed together are first compared with a few neighbours in the list only,
 so that a large group of near copies soon is one component.  Then nodes of
 different components that are listed together are compared with each other.
 Pairs whose sizes, or whose 512-bit parity sketches (each differing n-gram
-changes one bit), rule the threshold out are dropped before counting.  Sets of
-over ``WIDE_FROM`` n-grams fill such a sketch; they have one of 4096 bits besides.
+changes one bit), rule the threshold out are dropped before counting.  The sketch
+of a large set holds the first part of the order only, and its limit leaves room
+for chance, again up to ``MISS``.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -48,7 +53,11 @@ NEIGHBOURS = 4
 # 64-bit columns of a set's parity sketch.
 PARITY = [f"parity_{i}" for i in range(8)]
 
-WIDE_FROM, WIDE_BITS = 500, 4096
+# Sets above the first size are sketched by about the second number of n-grams.
+SKETCHED_WHOLE, SKETCHED_PART = 700, 256
+
+# Chance to overlook a pair at the threshold, for each of the two filters.
+MISS = 1e-12
 
 # Sizes of sets that are listed together: each band's upper end over its lower end.
 BAND_GROWTH = 1.5
@@ -118,25 +127,51 @@ class Listing:
     def band(self, size: int) -> int:
         return int(np.log(size) / np.log(BAND_GROWTH) + 1e-9)
 
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        size = len(grams)
-        fewest = self.differences(size) + 1
-        if fewest == 1:  # only equal sets link
-            return np.zeros(0, U)
+    def bands(self, size: int) -> list[int]:
+        """The set's own band, and the next one if a larger set there can link with it."""
         band = self.band(size)
-        bands = [band] + [band + 1] * (self.band(-(-100 * size // self.percent)) > band)
-        mixed = np.concatenate((np.zeros(1, U), np.cumsum(_mix(grams))))
-        found = []
-        for b in bands:
-            most = self.differences(int(BAND_GROWTH ** (b + 1)) + 1) + 1
-            spare = 1 + most // 64
-            cuts = np.searchsorted(grams, _fragment_starts(most + spare)[:fewest + spare + 1])
-            sums = mixed[cuts[1:]] - mixed[cuts[:-1]]
-            place = np.arange(len(sums), dtype=U) + U(b << 32)
-            full = cuts[1:] > cuts[:-1]
-            listed = full if np.count_nonzero(~full) <= spare else slice(None)
-            found.append(_mix(sums + place * _STEP)[listed])
-        return np.concatenate(found)
+        return [band] + [band + 1] * (self.band(-(-100 * size // self.percent)) > band)
+
+    def keys(self, grams: np.ndarray, band: int) -> np.ndarray:
+        """Fingerprints of the fragments that the set is listed under in a band."""
+        differences = self.differences(len(grams))
+        if not differences:  # only equal sets link
+            return np.zeros(0, U)
+        count = _fragment_count(self.differences(int(BAND_GROWTH ** (band + 1)) + 1))
+        spare = 1 + min(count, 256) // 64
+        cuts = np.searchsorted(grams, _fragment_starts(count + spare)[:_enough(count + spare, differences) + spare + 1])
+        mixed = np.concatenate((np.zeros(1, U), np.cumsum(_mix(grams[:cuts[-1]]))))
+        sums = mixed[cuts[1:]] - mixed[cuts[:-1]]
+        full = cuts[1:] > cuts[:-1]
+        listed = full if np.count_nonzero(~full) <= spare else slice(None)
+        return _mix(sums + (np.arange(len(sums), dtype=U) + U(band << 32)) * _STEP)[listed]
+
+    def sketch(self, grams: np.ndarray, band: int) -> tuple[np.ndarray, int]:
+        """Parity sketch for comparing within a band, and the most bits in which a linked larger set's differs."""
+        top, differences = BAND_GROWTH ** (band + 1), self.differences(len(grams))
+        if top <= SKETCHED_WHOLE:
+            return _parity(grams), differences
+        share = SKETCHED_PART / top
+        mean, room = differences * share, -math.log(MISS)  # Bernstein's bound for the sum of independent draws
+        return (_parity(grams[:np.searchsorted(grams, U(int(share * 2.0 ** 64)))]),
+                int(mean + room / 3 + math.sqrt(room * room / 9 + 2 * room * mean)) + 1)
+
+
+@lru_cache(maxsize=1 << 16)
+def _enough(count: int, differences: int) -> int:
+    """How many of ``count`` equal fragments to list so that one holds none of ``differences`` n-grams.
+
+    Whether fragments are hit is negatively associated, so the chance that all
+    listed ones are hit is at most the product of their chances.
+    """
+    hit = 1 - (1 - 1 / count) ** differences
+    return differences + 1 if hit in (0, 1) else min(differences + 1, math.ceil(math.log(MISS) / math.log(hit)))
+
+
+@lru_cache(maxsize=4096)
+def _fragment_count(differences: int) -> int:
+    """The fewest fragments, of two differing n-grams on average at most, of which one surely agrees."""
+    return next(n for n in itertools.count(differences // 2 + 1) if _enough(n, differences) <= n)
 
 
 @lru_cache(maxsize=4096)
@@ -145,13 +180,15 @@ def _fragment_starts(count: int) -> np.ndarray:
     return np.array([(i << 64) // count for i in range(count)] + [(1 << 64) - 1], dtype=U)
 
 
-def _parity(grams: np.ndarray, size: int = 64 * len(PARITY)) -> np.ndarray:
+def _parity(grams: np.ndarray) -> np.ndarray:
     """Bits that are each the parity of the n-grams that fall on it, as 64-bit numbers."""
+    size = 64 * len(PARITY)
     odd = np.bincount((grams & U(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-NODES = f"doc_id long, n_shingles int, node long, {' long, '.join(PARITY)} long, wide array<long>, keys array<long>"
+SKETCH = ["band", "most_bits", *PARITY]
+NODES = f"doc_id long, n_shingles int, node long, own boolean, band int, most_bits int, {' long, '.join(PARITY)} long, keys array<long>"
 FRAGMENTS = "node long, fragment int, grams array<long>"
 
 
@@ -175,18 +212,23 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def _nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each document's set: size, node id, parity sketch, and the keys it is listed under."""
+    """Each document's set: size, node id, and per band (``own`` marks the set's own) its sketch and keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listing = Listing(percent)
         for batch in text_slices(batches):
-            sets = [shingle_set(text, width) for text in _bytes_of(batch.column("text"))]
-            parity = np.array([_parity(s) for s in sets])
+            rows, sketches, keys = [], [], []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), _bytes_of(batch.column("text"))):
+                grams = shingle_set(text, width)
+                node = _node_id(grams)
+                for i, band in enumerate(listing.bands(len(grams)) if len(grams) else [0]):
+                    sketch, most = listing.sketch(grams, band)
+                    rows.append((doc_id, len(grams), node, i == 0, band, most))
+                    sketches.append(sketch)
+                    keys.append(listing.keys(grams, band))
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.int32(), pa.int32()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()),
-                 pa.array([_node_id(s) for s in sets], pa.int64()), *(pa.array(c) for c in parity.T),
-                 _lists([_parity(s, WIDE_BITS) if len(s) > WIDE_FROM else np.zeros(0, np.int64) for s in sets]),
-                 _lists([listing.keys(s) for s in sets])],
-                names=["doc_id", "n_shingles", "node", *PARITY, "wide", "keys"])
+                [*(pa.array(c, t) for c, t in zip(zip(*rows), kinds)), *(pa.array(c) for c in np.array(sketches).T), _lists(keys)],
+                names=["doc_id", "n_shingles", "node", "own", *SKETCH, "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, NODES)
 
@@ -215,7 +257,7 @@ def _possible(percent: int):
     """Whether sizes and parity sketches of nodes ``a`` and ``b`` allow a link."""
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     bits = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY)
-    return (100 * small >= percent * large) & (percent * bits <= (100 - percent) * small)
+    return (F.col("a.band") == F.col("b.band")) & (100 * small >= percent * large) & (bits <= F.least("a.most_bits", "b.most_bits"))
 
 
 def _overlapping(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -240,17 +282,16 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     ensure_package_on_executors(docs.sparkSession)
     rows = stage(_nodes(docs, width, percent), "shingle-nodes")
-    full = rows.where("n_shingles > 0")
-    classes = stage(full.groupBy("node").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
+    sets = rows.where("own")
+    classes = stage(sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
 
-    listed = full.where(F.size("keys") > 0).drop("doc_id").dropDuplicates(["node"])
+    listed = rows.where(F.size("keys") > 0).drop("doc_id", "own").dropDuplicates(["node", "band"])
     by_key = Window.partitionBy("key").orderBy("node")
-    together = (listed.select("node", F.explode("keys").alias("key"))
+    together = (listed.select("node", "band", F.explode("keys").alias("key"))
                 .withColumns({f"before_{i}": F.lag("node", i).over(by_key) for i in range(1, NEIGHBOURS + 1)} | {"after": F.lead("node").over(by_key)})
                 .where("before_1 is not null or after is not null")
-                .select("node", "key", F.array_compact(F.array(*[f"before_{i}" for i in range(1, NEIGHBOURS + 1)])).alias("before")))
-    together = stage(together.join(listed.drop("keys", "wide"), "node"), "shingle-listed")
-    wide = sized_ids(rows.where(F.size("wide") > 0).select("node", "wide").dropDuplicates(["node"]), most=50_000)  # 26 MB
+                .select("node", "band", "key", F.array_compact(F.array(*[f"before_{i}" for i in range(1, NEIGHBOURS + 1)])).alias("before")))
+    together = stage(together.join(listed.drop("keys"), ["node", "band"]), "shingle-listed")
 
     own = docs.select(F.col("doc_id").cast("long"), "text").alias("d")
 
@@ -258,12 +299,6 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         pairs = stage(a.alias("a").join(b.alias("b"), condition & _possible(percent)).select(
             F.col("a.node").alias("a"), F.col("b.node").alias("b"),
             F.col("a.n_shingles").alias("n_a"), F.col("b.n_shingles").alias("n_b")).distinct(), "shingle-pairs")
-        large = F.least("n_a", "n_b") > WIDE_FROM
-        seen = (pairs.where(large).join(wide.withColumnsRenamed({"node": "a", "wide": "wide_a"}), "a")
-                .join(wide.withColumnsRenamed({"node": "b", "wide": "wide_b"}), "b")
-                .withColumn("bits", F.expr("aggregate(zip_with(wide_a, wide_b, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"))
-                .where(percent * F.col("bits") <= (100 - percent) * F.least("n_a", "n_b")))
-        pairs = stage(pairs.where(~large).unionByName(seen.select(*pairs.columns)), "shingle-pairs")
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         ids = sized_ids(classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id")).distinct())
         texts = own.join(ids.alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi")
@@ -285,7 +320,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     roots = classes.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = roots.join(lowest, "root").select("node", "component_id")
-    return rows.select("doc_id", "n_shingles", "node").join(found, "node", "left").select(
+    return sets.select("doc_id", "n_shingles", "node").join(found, "node", "left").select(
         "doc_id", F.col("n_shingles").cast("long"),
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
