@@ -18,6 +18,8 @@ revision makes them incomplete, removed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, stations: DataFrame, out:
     incoming = incoming.withColumn("date", F.to_date(F.from_utc_timestamp("timestamp", F.col("timezone"))))
     incoming = incoming.select(*STATE_COLUMNS)
     if store.exists(spark, readings_path):
-        state = spark.read.parquet(readings_path).select(*KEYS, F.col("ingest_seq").alias("_seq"))
+        first, last = incoming.agg(F.min("date"), F.max("date")).first()
+        state = spark.read.parquet(readings_path).where(F.col("date").between(F.lit(first), F.lit(last))).select(
+            *KEYS, F.col("ingest_seq").alias("_seq"))
         changed = incoming.join(state, KEYS, "left").where(
             F.col("_seq").isNull() | (F.col("ingest_seq") > F.col("_seq"))).drop("_seq")
     else:
@@ -57,34 +61,37 @@ def apply_batch(spark: SparkSession, batch: DataFrame, stations: DataFrame, out:
     store.upsert(spark, changed, readings_path)
 
     starts = changed.groupBy("station_id").agg(F.min("timestamp").alias("_from"))
-    series = affected_series(spark, readings_path, changed, starts)
+    first_date = changed.agg(F.min("date")).first()[0]
+    series = affected_series(spark, readings_path, first_date, starts)
     full = ft.add_hourly_features(series.drop("date"))
     fresh = (full.where(F.col("timestamp") >= F.col("_from"))
              .dropna("any", subset=ft.STORE_COLUMNS).select(*ft.STORE_COLUMNS, "date"))
     replace = None
     if store.exists(spark, features_path):
-        old = spark.read.parquet(features_path).join(starts, "station_id", "inner")
+        old = store.read(spark, features_path).where(F.col("date") >= F.lit(first_date)).join(starts, "station_id")
         replace = old.where(F.col("timestamp") >= F.col("_from")).select(*KEYS, "date")
     store.upsert(spark, fresh, features_path, replace=replace)
 
 
-def affected_series(spark: SparkSession, readings_path: str, changed: DataFrame, starts: DataFrame) -> DataFrame:
+def affected_series(spark: SparkSession, readings_path: str, first_date: dt.date, starts: DataFrame) -> DataFrame:
     """State rows needed to recompute each affected station from its first change on.
 
-    Only date partitions from ``CONTEXT_DAYS`` before the batch's earliest
-    change are read (partition pruning); a station with fewer than
-    ``CONTEXT_ROWS`` rows before its first change in that range (a sparse
-    series) is read in full instead.
+    Only date partitions from ``CONTEXT_DAYS`` before ``first_date``, the
+    earliest changed date, are read (partition pruning).  Older ones are read
+    only if a station has fewer than ``CONTEXT_ROWS`` rows before its first
+    change in that range (a sparse series), and for such stations alone.
     """
-    first_date = changed.agg(F.min("date")).first()[0]
     state = spark.read.parquet(readings_path)
-    recent = state.where(F.col("date") >= F.date_sub(F.lit(first_date), CONTEXT_DAYS)).join(starts, "station_id")
+    recent = state.where(F.col("date") >= F.lit(first_date - dt.timedelta(CONTEXT_DAYS))).join(starts, "station_id")
     before = recent.where(F.col("timestamp") < F.col("_from")).groupBy("station_id").agg(
         F.count(F.lit(1)).alias("_k"))
     sparse = starts.join(before, "station_id", "left").where(
-        F.coalesce(F.col("_k"), F.lit(0)) < CONTEXT_ROWS).select("station_id")
-    full = state.join(starts.join(sparse, "station_id", "left_semi"), "station_id")
-    return recent.join(sparse, "station_id", "left_anti").unionByName(full.select(*recent.columns))
+        F.coalesce(F.col("_k"), F.lit(0)) < CONTEXT_ROWS).select("station_id").checkpoint(eager=True)
+    if sparse.isEmpty():
+        return recent
+    older = state.where(F.col("date") < F.lit(first_date - dt.timedelta(CONTEXT_DAYS)))
+    older = older.join(starts.join(sparse, "station_id", "left_semi"), "station_id")
+    return recent.unionByName(older.select(*recent.columns))
 
 
 def start_refresh(spark: SparkSession, readings: DataFrame, stations: DataFrame, out: str, checkpoint: str,
@@ -102,4 +109,4 @@ def read_features(spark: SparkSession, out: str) -> DataFrame:
     path = f"{out}/features"
     if not store.exists(spark, path):
         return spark.createDataFrame([], ft.STORE_SCHEMA)
-    return spark.read.parquet(path).select(*ft.STORE_COLUMNS)
+    return store.read(spark, path).select(*ft.STORE_COLUMNS)

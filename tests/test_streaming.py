@@ -80,6 +80,34 @@ def test_replaying_a_batch_changes_nothing(spark, odd_dir):
     assert _rows(refresh.read_features(spark, out), ft.STORE_COLUMNS) == first
 
 
+def test_refresh_removes_days_that_a_revision_empties(spark, odd_dir):
+    stations = tables.stations(spark, odd_dir).where("station_id is not null").limit(1)
+    station = stations.first().station_id
+    # Made up for the test: six days of plain readings, then the last day revised to missing values.
+    hours = spark.range(144).select(
+        F.lit(station).alias("station_id"), F.col("id").alias("ingest_seq"),
+        F.expr("timestamp '2026-01-01 00:00:00' + make_interval(0, 0, 0, 0, cast(id as int))").alias("timestamp"))
+    schema = tables.readings(spark, odd_dir).schema
+    known = {"station_id", "ingest_seq", "timestamp"}
+
+    def readings(rows, value):
+        return rows.select(*[F.col(f.name) if f.name in known else F.lit("openmeteo").alias(f.name) if f.name == "source"
+                             else F.col("timestamp").alias(f.name) if f.name == "received_at"
+                             else F.lit(value).cast(f.dataType).alias(f.name) for f in schema])
+
+    first = readings(hours, 20.0)
+    revised = readings(hours.where("ingest_seq >= 110").withColumn("ingest_seq", F.col("ingest_seq") + 1000), None)
+    out = tempfile.mkdtemp(prefix="emptied-", dir="/tmp")
+    refresh.apply_batch(spark, first, stations, out)
+    before = refresh.read_features(spark, out).count()
+    refresh.apply_batch(spark, revised, stations, out)
+    clean = rd.clean_readings(first.unionByName(revised), stations)
+    want = ft.add_hourly_features(clean).dropna("any", subset=ft.STORE_COLUMNS).select(*ft.STORE_COLUMNS)
+    got = _rows(refresh.read_features(spark, out), ft.STORE_COLUMNS)
+    _close_rows(got, _rows(want, ft.STORE_COLUMNS))
+    assert 0 < len(got) < before - 24
+
+
 def test_board_keeps_newest_reading_across_restart(spark, odd_dir, landing):
     root, _ = landing
     src = tempfile.mkdtemp(prefix="board-src-", dir="/tmp")
