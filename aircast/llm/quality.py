@@ -1,4 +1,4 @@
-"""Document quality by weak supervision: rules vote, their accuracies are estimated, and the odds decide.
+"""Document quality by votes of rules: beliefs about the rules, adjusted a little to the table, give the odds.
 
 Document statistics and votes are DataFrame expressions; no Python runs beside
 the executors.
@@ -109,9 +109,10 @@ def estimate_accuracies(patterns: Sequence[tuple[Sequence[int], int]], rounds: i
 def judge_quality(docs: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """``quality``, the chance that a document is good, beside the statistics and other columns of ``docs``.
 
-    Rules vote on every document.  Their accuracies follow from how they agree
-    over the whole table, without labels: the table is reduced to counts of vote
-    patterns (at most 3 to the number of rules), which the estimation reads.  A
+    Rules vote on every document.  What a vote is worth is mostly a fixed belief,
+    so one bad vote can outweigh good ones from all other rules.  How the rules
+    agree over the whole table counts for a fifth, without labels: the table is
+    reduced to counts of vote patterns (at most 3 to the number of rules).  A
     text without words gets the quality that its votes give, like any other.
     """
     votes = F.array(*[F.expr(f"case when {bad} then -1 when {good} then 1 else 0 end") for _, good, bad in rules])
