@@ -30,12 +30,18 @@ ACCOUNT_CUES = ("account no", "account number", "acct", "kontonummer", "passport
 STREETS_BEFORE = ("rue ", "avenue ", "boulevard ", "calle ", "avenida ", "plaza ")
 STREETS_AFTER = (" street", " road", " avenue", " lane", " boulevard", "straße", "strasse", " platz")
 
+# Characters of an IBAN by country code.
+IBAN_LENGTHS = {code[:2]: int(code[2:]) for code in """AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18
+DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20
+LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24
+SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30""".split()}
+
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _ACCOUNT = re.compile(r"(?:\.|:|#|=| is| n[or°º]\.?| number)*\s{0,2}([A-Z]{0,2}[0-9][0-9\- ]{4,22}[0-9])(?![0-9])")
 _HOUSE_BEFORE = re.compile(r"(?<![\w.,])[0-9]{1,5}[a-zA-Z]?,? (?:[A-ZÀ-Þ][\w'’-]* ?){0,3}\Z")
 _NAME_AFTER = re.compile(r"(?:(?:de|du|des|la|le|del|los|las|l')\s?)*[A-ZÀ-Þ][\w'’-]*(?: [A-ZÀ-Þ][\w'’-]*){0,3}(?:,? [0-9]{1,5}(?![0-9]))?")
@@ -57,6 +63,24 @@ def _valid_iban(text: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _iban_end(text: str, start: int) -> int | None:
+    """Where the valid IBAN at ``start`` ends, if there is one.
+
+    Words and numbers after it can look like more of it, so the length that its
+    country prescribes decides; with an unknown country, the check digits do.
+    """
+    found = _IBAN.match(text, start)
+    if not found:
+        return None
+    ends = [i + 1 for i in range(start, found.end()) if text[i] != " "]
+    length = IBAN_LENGTHS.get(text[start:start + 2])
+    for end in ends[length - 1:length] if length else ends[:13:-1]:
+        after = text[end:end + 1]
+        if not (after.isascii() and after.isalnum()) and _valid_iban(text[start:end]):
+            return end
+    return None
+
+
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for digit in "0123456789":
@@ -162,10 +186,9 @@ def find_personal_data(text: str) -> list[Span]:
                 read(_ip, "ip", last)
             if fresh or last == free["card"]:
                 read(_card, "card", last)
-            if fresh and last > 1 and last >= free["iban"] and text[last - 2:last].isupper() and (found := _IBAN.match(text, last - 2)):
-                if _valid_iban(found[0]):
-                    spans.append(("iban", last - 2, found.end()))
-                    free["iban"] = found.end()
+            if fresh and last > 1 and last >= free["iban"] and text[last - 2:last].isupper() and (end := _iban_end(text, last - 2)):
+                spans.append(("iban", last - 2, end))
+                free["iban"] = end
         elif kind == "email":
             read(_email, "email", last)
         elif kind == "phone":
