@@ -36,6 +36,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from aircast.llm.components import connected_components
 from aircast.llm.corpus import WHITE_SPACE, documents, sized_ids, stage, text_slices
@@ -269,6 +270,19 @@ def _overlapping(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFr
     return shared.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
+def _with_nodes(docs: DataFrame, width: int) -> DataFrame:
+    """``docs`` with the id of each text's n-gram set in ``_node``."""
+    ensure_package_on_executors(docs.sparkSession)
+    others = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "_read"):
+            nodes = pa.array([_node_id(shingle_set(text, width)) for text in _bytes_of(batch.column("_read"))], pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), nodes], names=[*others, "_node"])
+
+    return docs.withColumn("_read", F.col("text")).mapInArrow(run, StructType([*docs.schema.fields, StructField("_node", LongType())]))
+
+
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by n-gram similarity.
 
@@ -280,6 +294,11 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     with equal ids are separate documents.  A component of null ids only has a
     null ``component_id``.
     """
+    return _linked(docs, width, percent).drop("node")
+
+
+def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """What ``link_documents`` returns, and the ``node`` of each row."""
     ensure_package_on_executors(docs.sparkSession)
     rows = stage(_nodes(docs, width, percent), "shingle-nodes")
     sets = rows.where("own")
@@ -321,7 +340,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     lowest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
     found = roots.join(lowest, "root").select("node", "component_id")
     return sets.select("doc_id", "n_shingles", "node").join(found, "node", "left").select(
-        "doc_id", F.col("n_shingles").cast("long"),
+        "doc_id", "node", F.col("n_shingles").cast("long"),
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
@@ -329,15 +348,16 @@ def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """Keep one document of each group of near copies, the one with the smallest ``doc_id``.
 
     Keeps all columns.  Documents without words stay, and so do rows without an
-    id.  Rows that share an id stay together if it is their group's smallest;
-    of those that also share the text, one stays.
+    id.  Rows that share an id are judged one by one, each in the group of its
+    own text; of those that also share the text, one stays.
     """
-    groups = stage(link_documents(docs, width, percent), "shingle-groups")
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(sized_ids(gone.unionByName(repeated).distinct()), "doc_id", "left_anti")
-    again = sized_ids(repeated.join(gone, "doc_id", "left_anti"))
-    return once.unionByName(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    groups = stage(_linked(docs, width, percent), "shingle-groups")
+    gone = groups.where("doc_id <> component_id")
+    repeated = sized_ids(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    once = docs.join(sized_ids(gone.select("doc_id").unionByName(repeated).distinct()), "doc_id", "left_anti")
+    gone_again = sized_ids(gone.join(repeated, "doc_id", "left_semi").select("doc_id", F.col("node").alias("_node")).distinct())
+    again = _with_nodes(docs.join(repeated, "doc_id", "left_semi").select(docs.columns), width).join(gone_again, ["doc_id", "_node"], "left_anti")
+    return once.unionByName(again.select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
