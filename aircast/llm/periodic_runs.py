@@ -222,7 +222,8 @@ def collapse_runs(docs: DataFrame, fewest_words: int = 12, tile_words: int = TIL
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = stage(find_runs(docs, fewest_words, tile_words), "runs")
-    known = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "runs")
+    # One plan for every number of runs: each text is shuffled once.
+    known = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "runs").hint("shuffle_merge")
     joined = docs.join(known, F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_hash() == F.col("_hash")), "left").select("doc_id", "text", "runs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
