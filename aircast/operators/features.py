@@ -134,23 +134,19 @@ def horizon_targets(clean: DataFrame, tz_col: str = "timezone") -> DataFrame:
     ).select("station_id", "date", *config.TARGET_COLUMNS)
 
 
-TRAINING_COLUMNS = [
-    "station_id", "timestamp", "date", "aqi", "pm2_5",
-    "aqi_lag_1", "aqi_lag_24", "aqi_lag_48", "aqi_lag_72", "aqi_rolling_24",
-] + config.TARGET_COLUMNS
+TRAINING_COLUMNS = ["station_id", "timestamp", "date", *config.FEATURE_COLUMNS, *config.TARGET_COLUMNS]
 
 
 def labelled_rows(clean: DataFrame, tz_col: str = "timezone") -> DataFrame:
-    """Hourly feature rows labelled with the daily targets of their local date.
+    """Rows of ``hourly_features`` labelled with the daily targets of their local date.
 
     ``target_day_0`` is the mean clipped AQI of the row's local date and
     ``target_day_h`` that of the h-th next date the station has readings on.
     Both are window functions over the station partitioning the hourly
     features already use (a per-date mean, then a dense date index with
     ``rangeBetween(h, h)`` frames), so labelling adds no shuffle and no join.
-    Rows with a null in the training columns are dropped, which removes each
-    station's first 72 rows and last three dates.  All 18 model inputs are
-    kept; a missing pollutant stays null here and becomes 0 in the matrix.
+    Targets take in all readings of a date; then rows without a complete set
+    of hourly features or targets are dropped, so no model input is null.
     """
     hourly = add_hourly_features(clean, tz_col)
     y = aqi_fn.clip(F.col("aqi"), 0.0, config.AQI_CEILING)
@@ -164,7 +160,7 @@ def labelled_rows(clean: DataFrame, tz_col: str = "timezone") -> DataFrame:
             Window.partitionBy("station_id").orderBy("_di").rangeBetween(h, h))
         for h in config.HORIZONS if h > 0
     }
-    return df.withColumns(ahead).drop("_di").dropna("any", subset=TRAINING_COLUMNS)
+    return df.withColumns(ahead).drop("_di").dropna("any", subset=[*HOURLY_COLUMNS, *config.TARGET_COLUMNS])
 
 
 def training_set(clean: DataFrame, tz_col: str = "timezone") -> DataFrame:
@@ -192,3 +188,12 @@ def feature_matrix(labelled: DataFrame) -> DataFrame:
         F.array(*[F.col(c) for c in config.FEATURE_COLUMNS]).alias("features"),
         F.array(*[F.col(c) for c in config.TARGET_COLUMNS]).alias("targets"),
     )
+
+
+def align_features(df: DataFrame) -> DataFrame:
+    """The model inputs of any feature table as one array of 18 doubles in model order.
+
+    Missing columns, extra ones and their order don't matter: an absent ``aqi``
+    is ``us_aqi``, any other absent input is 0.
+    """
+    return df.select("station_id", "timestamp", F.array(*feature_vector_columns(df)).alias("features"))

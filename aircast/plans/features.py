@@ -14,7 +14,7 @@ from aircast import config
 from aircast.functions import aqi as aqi_fn
 from aircast.operators import features as ft
 from aircast.operators import readings as rd
-from aircast.plans.sqlparts import CLEAN_CTE, KNOWN_CTE, category, clip, level, normalized, pm25_index
+from aircast.plans.sqlparts import CLEAN_CTE, KNOWN_CTE, category, clean_cte, clip, level, normalized, pm25_index
 from aircast.sources import tables
 
 
@@ -29,9 +29,10 @@ def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.hourly_features(clean(spark, data_dir))
 
 
-def _hourly_sql(where_all: bool = True) -> str:
+def hourly_sql(condition: str = "true") -> str:
+    """Hourly feature columns ``f`` (with the local date) of the readings ``r`` that fit a condition."""
     return f"""
-WITH {CLEAN_CTE.strip()},
+WITH {clean_cte(condition).strip()},
 res AS (
   SELECT station_id, timestamp, aqi AS aqi_raw, coalesce(us_aqi, {pm25_index('pm2_5')}) AS aqi,
          co, no, no2, o3, so2, pm2_5, pm10, nh3, source, timezone(tz, timestamp) AS lt
@@ -55,7 +56,7 @@ f AS (
 )"""
 
 
-HOURLY_FEATURES_SQL = _hourly_sql() + """
+HOURLY_FEATURES_SQL = hourly_sql() + """
 SELECT * EXCLUDE (date) FROM f WHERE COLUMNS(*) IS NOT NULL
 """
 
@@ -225,7 +226,7 @@ def daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.daily_features(hourly)
 
 
-DAILY_FEATURES_SQL = _hourly_sql() + """,
+DAILY_FEATURES_SQL = hourly_sql() + """,
 h AS (SELECT * FROM f WHERE COLUMNS(*) IS NOT NULL),
 d AS (
   SELECT station_id, date, avg(us_aqi) AS us_aqi, max(us_aqi) AS us_aqi_max, stddev_samp(us_aqi) AS us_aqi_std,
@@ -260,7 +261,6 @@ def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _TARGETS_CTE = f"""
-{CLEAN_CTE.strip()},
 td AS (
   SELECT station_id, CAST(timezone(tz, timestamp) AS DATE) AS date,
          avg({clip('coalesce(us_aqi, ' + pm25_index('pm2_5') + ')')}) AS target_day_0
@@ -274,7 +274,8 @@ targets AS (
 )"""
 
 HORIZON_TARGETS_SQL = f"""
-WITH {_TARGETS_CTE.strip()}
+WITH {CLEAN_CTE.strip()},
+{_TARGETS_CTE.strip()}
 SELECT * FROM targets
 """
 
@@ -284,44 +285,16 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.training_set(clean(spark, data_dir))
 
 
-_TRAINING_CTE = f"""
-{CLEAN_CTE.strip()},
-td AS (
-  SELECT station_id, CAST(timezone(tz, timestamp) AS DATE) AS date,
-         avg({clip('coalesce(us_aqi, ' + pm25_index('pm2_5') + ')')}) AS target_day_0
-  FROM clean GROUP BY 1, 2
-),
-targets AS (
-  SELECT station_id, date, target_day_0,
-    lead(target_day_0, 1) OVER w AS target_day_1, lead(target_day_0, 2) OVER w AS target_day_2,
-    lead(target_day_0, 3) OVER w AS target_day_3
-  FROM td WINDOW w AS (PARTITION BY station_id ORDER BY date)
-),
-hr AS (
-  SELECT station_id, timestamp, CAST(timezone(tz, timestamp) AS DATE) AS date,
-         coalesce(us_aqi, {pm25_index('pm2_5')}) AS aqi, pm2_5
-  FROM clean
-),
-hl AS (
-  SELECT *, lag(aqi, 1) OVER w AS aqi_lag_1, lag(aqi, 24) OVER w AS aqi_lag_24,
-    lag(aqi, 48) OVER w AS aqi_lag_48, lag(aqi, 72) OVER w AS aqi_lag_72,
-    CASE WHEN count(aqi) OVER w24 = 24 THEN avg(aqi) OVER w24 END AS aqi_rolling_24
-  FROM hr
-  WINDOW w AS (PARTITION BY station_id ORDER BY timestamp),
-         w24 AS (PARTITION BY station_id ORDER BY timestamp ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)
-),
+# Complete hourly rows with their four targets.
+TRAINING_CTE = hourly_sql() + f""",
+{_TARGETS_CTE.strip()},
 training AS (
-  SELECT * FROM (
-    SELECT hl.station_id, hl.timestamp, hl.date, aqi, pm2_5, aqi_lag_1, aqi_lag_24, aqi_lag_48, aqi_lag_72,
-           aqi_rolling_24, target_day_0, target_day_1, target_day_2, target_day_3
-    FROM hl LEFT JOIN targets t ON hl.station_id = t.station_id AND hl.date = t.date
-  ) WHERE COLUMNS(*) IS NOT NULL
+  SELECT f.station_id, f.timestamp, f.date, {", ".join(config.FEATURE_COLUMNS)}, {", ".join(config.TARGET_COLUMNS)}
+  FROM (SELECT * FROM f WHERE COLUMNS(*) IS NOT NULL) f
+  JOIN (SELECT * FROM targets WHERE COLUMNS(*) IS NOT NULL) t ON t.station_id = f.station_id AND t.date = f.date
 )"""
 
-TRAINING_SET_SQL = f"""
-WITH {_TRAINING_CTE.strip()}
-SELECT * FROM training
-"""
+TRAINING_SET_SQL = TRAINING_CTE + "\nSELECT * FROM training"
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,6 +302,12 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.feature_matrix(ft.labelled_rows(clean(spark, data_dir)))
 
 
+FEATURE_MATRIX_SQL = TRAINING_CTE + f"""
+SELECT station_id, timestamp, [{", ".join(f"CAST({c} AS DOUBLE)" for c in config.FEATURE_COLUMNS)}] AS features,
+       [{", ".join(config.TARGET_COLUMNS)}] AS targets
+FROM training"""
+
+
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and local day: mean, peak and spread of AQI and mean pollutants."""
     from aircast.operators import daily
@@ -438,7 +417,7 @@ def ft_recent_rows(hourly: DataFrame, explain_rows: int = 500, background_rows:
     return ranked.select("station_id", "timestamp", F.explode(F.array_compact(sets)).alias("set"))
 
 
-RECENT_ROWS_SQL = _hourly_sql() + """,
+RECENT_ROWS_SQL = hourly_sql() + """,
 h AS (SELECT station_id, timestamp FROM f WHERE COLUMNS(*) IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY timestamp DESC) AS rk FROM h)
 SELECT station_id, timestamp, 'explain' AS set FROM r WHERE rk <= 500

@@ -30,6 +30,13 @@ def normalized(x: str, pm25: str) -> str:
     )
 
 
+def calibrated(x: str, ref: str) -> str:
+    """SQL for an AQI pulled toward a station's reference (96 if null)."""
+    ref = f"coalesce({ref}, {config.DEFAULT_REFERENCE_AQI!r})"
+    return (f"CASE WHEN ({x}) > {ref} * 1.3 THEN least(greatest({ref} + (({x}) - {ref}) * 0.15, 0.0), 500.0)"
+            f" WHEN ({x}) < {ref} * 0.5 THEN (({x}) + {ref}) / 2.0 ELSE ({x}) END")
+
+
 def clip(x: str, lo: float = 0.0, hi: float = 500.0) -> str:
     """Null-safe clamp (``least``/``greatest`` skip nulls)."""
     return f"CASE WHEN ({x}) IS NOT NULL THEN least(greatest(({x}), {lo!r}), {hi!r}) END"
@@ -52,16 +59,20 @@ def category(x: str) -> str:
     )
 
 
-# De-duplicated readings of registered stations, with zone, reference and local time.
-CLEAN_CTE = """
+def clean_cte(condition: str = "true") -> str:
+    """De-duplicated readings ``r`` of registered stations that fit a condition, with zone and reference."""
+    return f"""
 clean AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT r.*, s.timezone AS tz, s.reference_aqi,
            row_number() OVER (PARTITION BY r.station_id, r.timestamp ORDER BY r.ingest_seq DESC) AS rn
-    FROM air_readings r JOIN stations s ON r.station_id = s.station_id
+    FROM air_readings r JOIN stations s ON r.station_id = s.station_id WHERE {condition}
   ) WHERE rn = 1
 )"""
 
+
+CLEAN_CTE = clean_cte()
+
 # Readings of registered stations, not de-duplicated.
 KNOWN_CTE = """
 known AS (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aircast.operators import features as ft
-from aircast.plans.features import _hourly_sql
+from aircast.plans.features import hourly_sql
 from aircast.session import work_path
 from aircast.sources import tables
 from aircast.streaming import board, ingest, refresh
@@ -68,7 +68,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir:
     return refresh.read_features(spark, out)
 
 
-INCREMENTAL_FEATURE_REFRESH_SQL = _hourly_sql() + """,
+INCREMENTAL_FEATURE_REFRESH_SQL = hourly_sql() + """,
 g AS (SELECT """ + ", ".join(ft.STORE_COLUMNS) + """ FROM f)
 SELECT * FROM g WHERE COLUMNS(*) IS NOT NULL
 """

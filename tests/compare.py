@@ -40,6 +40,13 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _equal(x, y, rel: float, abs_tol: float) -> bool:
+    """Equal values, nulls included; arrays of numbers may differ within the tolerance."""
+    if isinstance(x, tuple) and isinstance(y, tuple) and all(isinstance(v, float) for v in x + y):
+        return len(x) == len(y) and np.allclose(x, y, rtol=rel, atol=abs_tol, equal_nan=True)
+    return x == y or (x is None and y is None)
+
+
 def assert_same(spark_df, sql: str, data_dir: str, keys: list[str] | None = None, rel: float = 1e-9,
                 abs_tol: float = 1e-9) -> int:
     """Assert the Spark DataFrame equals the SQL result (same columns, rows, values within tolerance)."""
@@ -64,7 +71,7 @@ def assert_same(spark_df, sql: str, data_dir: str, keys: list[str] | None = None
         else:
             an = a.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v)
             bn = b.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v)
-            bad = [i for i, (x, y) in enumerate(zip(an, bn)) if not (x == y or (x is None and y is None))]
+            bad = [i for i, (x, y) in enumerate(zip(an, bn)) if not _equal(x, y, rel, abs_tol)]
             if bad:
                 i = bad[0]
                 raise AssertionError(f"column {c} differs at row {i}: {an[i]!r} vs {bn[i]!r}; {len(bad)} rows")
