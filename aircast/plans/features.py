@@ -29,10 +29,8 @@ def hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.hourly_features(clean(spark, data_dir))
 
 
-def hourly_sql(condition: str = "true") -> str:
-    """Hourly feature columns ``f`` (with the local date) of the readings ``r`` that fit a condition."""
-    return f"""
-WITH {clean_cte(condition).strip()},
+# Hourly feature columns ``f`` (with the local date) of the readings in ``clean``.
+HOURLY_CTE = f"""
 res AS (
   SELECT station_id, timestamp, aqi AS aqi_raw, coalesce(us_aqi, {pm25_index('pm2_5')}) AS aqi,
          co, no, no2, o3, so2, pm2_5, pm10, nh3, source, timezone(tz, timestamp) AS lt
@@ -56,6 +54,11 @@ f AS (
 )"""
 
 
+def hourly_sql(condition: str = "true") -> str:
+    """Hourly feature columns ``f`` of the readings ``r`` that fit a condition."""
+    return f"WITH {clean_cte(condition).strip()},\n{HOURLY_CTE.strip()}"
+
+
 HOURLY_FEATURES_SQL = hourly_sql() + """
 SELECT * EXCLUDE (date) FROM f WHERE COLUMNS(*) IS NOT NULL
 """
