@@ -147,6 +147,7 @@ def labelled_rows(clean: DataFrame, tz_col: str = "timezone") -> DataFrame:
     ``rangeBetween(h, h)`` frames), so labelling adds no shuffle and no join.
     Targets take in all readings of a date; then rows without a complete set
     of hourly features or targets are dropped, so no model input is null.
+    ``known_date`` is the date of the last target, after which all four are known.
     """
     hourly = add_hourly_features(clean, tz_col)
     y = aqi_fn.clip(F.col("aqi"), 0.0, config.AQI_CEILING)
@@ -160,6 +161,8 @@ def labelled_rows(clean: DataFrame, tz_col: str = "timezone") -> DataFrame:
             Window.partitionBy("station_id").orderBy("_di").rangeBetween(h, h))
         for h in config.HORIZONS if h > 0
     }
+    last = Window.partitionBy("station_id").orderBy("_di").rangeBetween(config.HORIZONS[-1], config.HORIZONS[-1])
+    ahead["known_date"] = F.first("date").over(last)
     return df.withColumns(ahead).drop("_di").dropna("any", subset=[*HOURLY_COLUMNS, *config.TARGET_COLUMNS])
 
 

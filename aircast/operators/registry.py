@@ -61,6 +61,17 @@ def available_models(runs: DataFrame) -> DataFrame:
     return models.select("registry_name", model_order(F.col("registry_name")).cast("int").alias("model_order"))
 
 
+def serving_artifacts(runs: DataFrame) -> dict[str, str]:
+    """Artifact path of each available model and of the scaler, by registry name; empty when none is available."""
+    newest = newest_records(runs).select("registry_name", "artifact_path")
+    names = available_models(runs).select("registry_name")
+    paths = {r.registry_name: r.artifact_path for r in newest.join(names, "registry_name", "left_semi").collect()}
+    if paths:
+        scaler = newest.where(F.col("registry_name") == config.SCALER_REGISTRY_NAME).first()
+        paths[config.SCALER_REGISTRY_NAME] = scaler.artifact_path
+    return paths
+
+
 def leaderboard(runs: DataFrame) -> DataFrame:
     """Available models ranked by their newest metrics (all four when none is available).
 

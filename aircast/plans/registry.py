@@ -189,9 +189,9 @@ def registry_sync(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Publish the newest metrics file's four models as new registry versions.
 
     When every configured model has a metrics line, one record per model is
-    appended to a copy of the registry: with an id of its own, its run's
-    artifact path, its creation time and all metric fields (null where the file
-    has none).  The copy is then pruned to the newest three versions per name.
+    appended to a copy of the registry: with an id of its own, the artifact path
+    that its run recorded for it (null if none), its creation time and all metric
+    fields (null where the file has none).  The copy is then pruned to the newest three versions per name.
     When a model lacks its line, the copy is the registry unchanged.  What each
     metrics file lacks is written beside it as ``preflight``.  Returns the
     published versions (empty when blocked).
@@ -210,11 +210,11 @@ def registry_sync(spark: SparkSession, data_dir: str, output_dir: str | None = N
         metrics = F.struct(*[(F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name)
                              for f in runs.schema["metrics"].dataType.fields])
         kinds = runs.groupBy("registry_name").agg(F.max("model_kind").alias("model_kind"))
-        short = F.regexp_replace("registry_name", "^aqi_", "")
-        new_records = cands.join(kinds, "registry_name", "left").select(
+        own = runs.groupBy("run_id", "registry_name").agg(F.max("artifact_path").alias("artifact_path"))
+        new_records = cands.join(kinds, "registry_name", "left").join(own, ["run_id", "registry_name"], "left").select(
             (F.lit(last) + F.row_number().over(Window.orderBy("registry_name"))).alias("record_id"), "run_id",
             F.col("model").alias("label"), "registry_name", "model_kind", "version",
-            F.concat(F.lit("models/"), "run_id", F.lit("/"), short, F.lit(".bin")).alias("artifact_path"),
+            "artifact_path",
             F.lit(len(config.FEATURE_COLUMNS)).alias("feature_count"), F.current_timestamp().alias("created_at"), metrics.alias("metrics"))
         merged = runs.unionByName(new_records.select(*[F.col(f.name).cast(f.dataType) for f in runs.schema.fields]))
         kept = reg.retention(merged, config.KEEP_VERSIONS).where("keep").drop("_rank", "keep")

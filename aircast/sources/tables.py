@@ -42,6 +42,10 @@ def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_runs")
 
 
+def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_weights")
+
+
 def metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_rows")
 

@@ -31,7 +31,10 @@ def test_published_models_stay_servable(spark, small_dir, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/out/model_runs")
     assert written.schema["metrics"].dataType == runs.schema["metrics"].dataType
     assert written.count() == written.select("record_id").distinct().count()
-    assert reg.available_models(written).count() == 4
+    # A record's path is one that its run wrote, never a made-up one.
+    known = {(r.run_id, r.registry_name): r.artifact_path for r in runs.collect() if r.artifact_path}
+    new = written.join(runs.select("record_id"), "record_id", "left_anti").collect()
+    assert {r.registry_name: r.artifact_path for r in new} == {r.registry_name: known.get((r.run_id, r.registry_name)) for r in new}
     assert reg.leaderboard(written).count() > 0
     assert spark.read.parquet(f"{tmp_path}/out/preflight").columns == ["file_name", "registry_name", "problem"]
 
