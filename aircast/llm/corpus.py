@@ -46,6 +46,22 @@ def sized_ids(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= most else ids
 
 
+# Holds the columns of documents that an operator doesn't need.
+ASIDE = "_aside"
+
+
+def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """``docs`` with all but the ``needed`` columns in one struct, so that an operator's own names can't clash."""
+    others = [c for c in docs.columns if c not in needed]
+    return docs.select(*needed, *([F.struct(*[F.col(f"`{c}`") for c in others]).alias(ASIDE)] if others else []))
+
+
+def put_back(packed: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that ``set_aside`` started from, in their order."""
+    held = packed.schema[ASIDE].dataType.names if ASIDE in packed.columns else []
+    return packed.select(*[F.col(ASIDE).getField(c).alias(c) if c in held else F.col(c) for c in columns])
+
+
 def words(text: Column) -> Column:
     """Array of the words of a text (no words for a null or blank text)."""
     return F.array_remove(words_or_blank(text), "")
@@ -56,17 +72,18 @@ def words_or_blank(text: Column) -> Column:
     return F.split(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)), "[\\x20\\x09-\\x0D]+")
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", keep_null: bool = False) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``SLICE_BYTES`` of text (one row at least).
 
-    A null text becomes the empty text.
+    A null text becomes the empty text unless ``keep_null``.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
         place = batch.schema.get_field_index(column)
-        batch = batch.set_column(place, column, pc.fill_null(batch.column(place), ""))
-        sizes = pc.binary_length(batch.column(place)).to_pylist()
+        if not keep_null:
+            batch = batch.set_column(place, column, pc.fill_null(batch.column(place), ""))
+        sizes = pc.fill_null(pc.binary_length(batch.column(place)), 0).to_pylist()
         start = held = 0
         for row, size in enumerate(sizes):
             if held and held + size > SLICE_BYTES:

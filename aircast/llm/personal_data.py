@@ -15,8 +15,9 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from aircast.llm.corpus import documents, text_slices
+from aircast.llm.corpus import documents, put_back, set_aside, text_slices
 from aircast.session import ensure_package_on_executors
 
 # Order in which kinds of spans are listed.
@@ -209,7 +210,7 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[at:]
 
 
-SPANS = "array<struct<kind:string,start:int,end:int>>"
+SPANS = StructField("spans", ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer")))
 
 
 def with_personal_data(docs: DataFrame, redacted: bool = False) -> DataFrame:
@@ -220,7 +221,7 @@ def with_personal_data(docs: DataFrame, redacted: bool = False) -> DataFrame:
     """
     ensure_package_on_executors(docs.sparkSession)
     kept = [f for f in docs.schema.fields if f.name != "spans" and (redacted or f.name != "text")]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"spans {SPANS}"])
+    schema = StructType([*kept, SPANS])
     own = docs.withColumn("_missing", F.col("text").isNull()) if redacted else docs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,6 +256,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data replaced in ``text``, and ``n_chars`` counted anew if there is one."""
-    cleaned = with_personal_data(docs, redacted=True).drop("spans")
+    """``docs`` with personal data replaced in ``text``, and ``n_chars`` counted anew if there is one.
+
+    All other columns stay as they are, whatever their names.
+    """
+    cleaned = put_back(with_personal_data(set_aside(docs, "text"), redacted=True), docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned

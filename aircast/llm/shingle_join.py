@@ -15,9 +15,11 @@ cut into fragments, and documents are compared fragment by fragment:
 3. **Overlaps.**  For candidates, the overlap is counted in each fragment
    separately and summed per pair.
 
-Nodes listed together are first compared with a few neighbours in the list only,
-so that a large group of near copies soon is one component.  Then nodes of
-different components that are listed together are compared with each other.
+Nodes listed together are compared in three rounds, so that a large group of near
+copies is one component before all its pairs would be compared: each node with a
+few neighbours in the list; then with one node of every other component in the
+list; and at last with all nodes of other components in the list.  No round
+repeats a comparison.
 Pairs whose sizes, or whose 512-bit parity sketches (each differing n-gram
 changes one bit), rule the threshold out are dropped before counting.  The sketch
 of a large set holds the first part of the order only, and its limit leaves room
@@ -314,10 +316,14 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     own = docs.select(F.col("doc_id").cast("long"), "text").alias("d")
 
-    def compared(a: DataFrame, b: DataFrame, condition) -> DataFrame:
-        pairs = stage(a.alias("a").join(b.alias("b"), condition & _possible(percent)).select(
-            F.col("a.node").alias("a"), F.col("b.node").alias("b"),
-            F.col("a.n_shingles").alias("n_a"), F.col("b.n_shingles").alias("n_b")).distinct(), "shingle-pairs")
+    def possible_pairs(a: DataFrame, b: DataFrame, condition) -> DataFrame:
+        """Pairs that sizes and sketches allow, the smaller node first."""
+        return a.alias("a").join(b.alias("b"), condition & _possible(percent)).select(
+            F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"),
+            F.when(F.col("a.node") < F.col("b.node"), F.col("a.n_shingles")).otherwise(F.col("b.n_shingles")).alias("n_a"),
+            F.when(F.col("a.node") < F.col("b.node"), F.col("b.n_shingles")).otherwise(F.col("a.n_shingles")).alias("n_b")).distinct()
+
+    def compared(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         ids = sized_ids(classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id")).distinct())
         texts = own.join(ids.alias("i"), F.col("d.doc_id").eqNullSafe(F.col("i.doc_id")), "left_semi")
@@ -326,15 +332,21 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     sizes = together.drop("key", "before").distinct()
     neighbours = together.withColumn("before", F.explode("before")).drop("key").distinct()
-    links = stage(compared(neighbours, sizes, F.col("a.before") == F.col("b.node")), "shingle-links")
-    parts = connected_components(links)
-
-    labelled = together.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    labelled = stage(labelled.join(mixed, "key", "left_semi"), "shingle-mixed")
-    across = compared(labelled, labelled, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
-                      & (F.col("a.root") != F.col("b.root")))
-    parts = connected_components(parts.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(across))
+    seen = stage(possible_pairs(neighbours, sizes, F.col("a.before") == F.col("b.node")), "shingle-pairs")
+    parts = connected_components(stage(compared(seen), "shingle-links"))
+    by_root = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+    for every_node in (False, True):
+        labelled = together.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+        labelled = stage(labelled.join(mixed, "key", "left_semi"), "shingle-mixed")
+        first = Window.partitionBy("key", "root").orderBy("node")
+        others = labelled if every_node else labelled.withColumn("turn", F.row_number().over(first)).where("turn = 1")
+        pairs = possible_pairs(labelled, others, by_root & (F.col("a.node") < F.col("b.node")) if every_node else by_root)
+        pairs = stage(pairs.join(seen, ["a", "b"], "left_anti"), "shingle-pairs")
+        if pairs.isEmpty():
+            continue
+        seen = seen.unionByName(pairs)
+        parts = connected_components(parts.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(compared(pairs)))
 
     roots = classes.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))

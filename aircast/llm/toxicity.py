@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from aircast.llm.corpus import documents, stage, text_slices
 from aircast.session import ensure_package_on_executors
@@ -23,8 +24,8 @@ from aircast.sources.tables import read_table
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu toi te ton ta tes vous votre vos "
                           "tú ti tus usted ustedes vosotros".split())
 
-# Labelled documents that the lexicon and the trees are fitted on, at most, and lexicon entries.
-MOST_LABELLED, MOST_TERMS = 20_000, 2_000
+# Labelled documents that the lexicon and the trees are fitted on, at most.
+MOST_LABELLED = 20_000
 
 # Lengths of word beginnings that can enter the lexicon besides whole words.
 STEMS = (3, 4, 5)
@@ -34,6 +35,9 @@ _CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 # Digits or marks inside a word.
 _OBFUSCATED = re.compile(r"(?<=[^\W\d_])[0-9@$*!]+(?=[^\W\d_])")
 
+# A name that the columns of documents don't have.
+SCORE = "_toxicity_score"
+
 FEATURES = ("lexicon_density", "lexicon_distinct", "lexicon_strongest", "lexicon_weight", "near_second_person",
             "second_person", "capitals", "strong_marks", "symbols", "obfuscated", "single_letters", "length")
 
@@ -85,20 +89,20 @@ def text_features(text: str, lexicon: Lexicon) -> list[float]:
             100 * len(_OBFUSCATED.findall(text)) / n, 100 * list(map(len, words)).count(1) / n, math.log(n)]
 
 
-def with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """``doc_id``, the other columns of ``docs`` but the text, and ``features`` (array of doubles)."""
+def with_features(docs: DataFrame, lexicon: dict[str, float], keep_text: bool = False, name: str = "features") -> DataFrame:
+    """The columns of ``docs``, without the text unless asked for, and its features as an array of doubles."""
     ensure_package_on_executors(docs.sparkSession)
-    others = [f for f in docs.schema.fields if f.name != "text"]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + ["features array<double>"])
+    others = [f for f in docs.schema.fields if f.name != "text" or keep_text]
+    schema = StructType([*others, StructField(name, ArrayType(DoubleType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Lexicon(lexicon)
-        for batch in text_slices(batches):
-            values = np.array([text_features(t, terms) for t in batch.column("text").to_pylist()])
+        for batch in text_slices(batches, keep_null=True):
+            values = np.array([text_features(t or "", terms) for t in batch.column("text").to_pylist()])
             ends = pa.array(np.arange(len(values) + 1, dtype=np.int32) * len(FEATURES))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in others] + [pa.ListArray.from_arrays(ends, pa.array(values.ravel()))],
-                names=[*(f.name for f in others), "features"])
+                names=[*(f.name for f in others), name])
 
     return docs.mapInArrow(run, schema)
 
@@ -108,8 +112,7 @@ def mine_lexicons(labelled: DataFrame, fewest: int = 3) -> list[dict[str, float]
 
     Three lexicons: of the texts with ``half`` 0, of those with ``half`` 1, and
     of all.  A term is a word or a word's beginning.  It must occur in
-    ``fewest`` toxic texts and be ten times as frequent there.  The strongest
-    ``MOST_TERMS`` of each lexicon are kept.
+    ``fewest`` toxic texts and be ten times as frequent there.
     """
     ensure_package_on_executors(labelled.sparkSession)
     kinds = [f"{kind}_{half}" for half in (0, 1) for kind in ("clean", "toxic")]
@@ -135,8 +138,7 @@ def mine_lexicons(labelled: DataFrame, fewest: int = 3) -> list[dict[str, float]
         clean, toxic = (sum(F.col(f"{kind}_{h}") for h in halves) for kind in ("clean", "toxic"))
         n_clean, n_toxic = (sum(totals.get((h, y), 0) for h in halves) for y in (0, 1))
         odds = F.log(((toxic + 0.5) / (n_toxic + 1)) / ((clean + 0.5) / (n_clean + 1)))
-        strong = (counted.select("term", odds.alias("odds"), toxic.alias("n")).where((F.col("n") >= fewest) & (F.col("odds") >= math.log(10)))
-                  .orderBy(F.desc(F.col("odds") * F.log1p("n")), "term").limit(MOST_TERMS))
+        strong = counted.select("term", odds.alias("odds"), toxic.alias("n")).where((F.col("n") >= fewest) & (F.col("odds") >= math.log(10)))
         lexicons.append({r.term: r.odds for r in strong.collect()})
     return lexicons
 
@@ -150,19 +152,23 @@ class ToxicityModel:
     raw: list[float]
     calibrated: list[float]
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` (0 to 1) in place of ``text``; a null text counts as empty."""
-        scored = with_features(docs, self.lexicon)
+    def score(self, docs: DataFrame, keep_text: bool = False, name: str = "score") -> DataFrame:
+        """Add ``name``, the score (0 to 1), in place of ``text`` or beside it; a null text counts as empty."""
+        scored = with_features(docs, self.lexicon, keep_text, name)
         if self.trees is None:
-            return scored.drop("features").withColumn("score", F.lit(self.calibrated[0]))
-        raw = _raw_score(self.trees, scored)
-        return raw.withColumn("score", _interpolate(F.col("raw"), self.raw, self.calibrated)).drop("raw")
+            return scored.withColumn(name, F.lit(self.calibrated[0]))
+        return _raw_score(self.trees, scored, name).withColumn(name, _interpolate(F.col(name), self.raw, self.calibrated))
 
 
-def _raw_score(trees: GBTClassificationModel, scored: DataFrame) -> DataFrame:
-    vectors = scored.withColumn("features", array_to_vector("features"))
-    return (trees.transform(vectors).withColumn("raw", vector_to_array("probability")[1])
-            .drop("features", "rawPrediction", "probability", "prediction"))
+def _raw_score(trees: GBTClassificationModel, scored: DataFrame, name: str) -> DataFrame:
+    """``scored`` with the trees' probability in ``name``, where the features were.
+
+    The other columns travel in one struct, so that none can clash with those of
+    the trees.
+    """
+    others = [c for c in scored.columns if c != name]
+    packed = scored.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), array_to_vector(F.col(name)).alias("features"))
+    return trees.transform(packed).select(*[F.col("row").getField(c).alias(c) for c in others], vector_to_array("probability")[1].alias(name))
 
 
 def _interpolate(x: Column, at: list[float], values: list[float]) -> Column:
@@ -199,7 +205,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
     rows = rows.withColumn("features", array_to_vector("features")).withColumn("weight", F.when(F.col("toxic") == 1, 3.0).otherwise(1.0))
     trees = GBTClassifier(labelCol="toxic", weightCol="weight", maxDepth=3, maxIter=20, stepSize=0.3, subsamplingRate=0.8, seed=7)
     model = trees.fit(rows.where("part <> 4").coalesce(4))
-    held = _raw_score(model, rows.where("part = 4").withColumn("features", vector_to_array("features")))
+    held = _raw_score(model, rows.where("part = 4").select("toxic", vector_to_array("features").alias("raw")), "raw")
     curve = IsotonicRegression(labelCol="toxic", featuresCol="raw").fit(held.withColumn("toxic", F.col("toxic").cast("double")))
     at, values = list(curve.boundaries), list(curve.predictions)
     # Equal neighbouring points leave no slope to compute.
@@ -222,7 +228,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose score is below ``limit``, with all their columns."""
-    model = fit_toxicity(docs, labels)
-    own = docs.withColumn("_text", F.col("text"))
-    return model.score(own).where(F.col("score") < limit).withColumnRenamed("_text", "text").select(*docs.columns)
+    """The rows of ``docs`` whose score is below ``limit``, with all their columns as they are."""
+    scored = fit_toxicity(docs, labels).score(docs, keep_text=True, name=SCORE)
+    return scored.where(F.col(SCORE) < limit).select(*[F.col(f"`{c}`") for c in docs.columns])
