@@ -66,7 +66,8 @@ def _sums_by_month(rows: DataFrame, summarize: Callable[[pd.DataFrame], Iterator
         for batch in batches:
             for month, values in summarize(batch):
                 held[month] = values if month not in held else held[month] + values if how == "sum" else np.maximum(held[month], values)
-        yield pd.DataFrame({"month": list(held), "values": [v.tolist() for v in held.values()]})
+        if held:
+            yield pd.DataFrame({"month": list(held), "values": [v.tolist() for v in held.values()]})
 
     parts = rows.mapInPandas(run, "month date, values array<double>").select("month", F.posexplode("values").alias("pos", "value"))
     combined = parts.groupBy("month", "pos").agg((F.sum if how == "sum" else F.max)("value").alias("value"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.llm.corpus import documents, stage
+from aircast.llm.corpus import documents, put_back, set_aside, stage
 from aircast.llm.mixing import mix_documents
 from aircast.llm.packing import pack_documents
 from aircast.llm.personal_data import redact_documents
@@ -38,8 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for; repeated rows are its copies."""
-    mixed = mix_documents(docs).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    mixed = mix_documents(set_aside(docs, "doc_id", "text", "source")).where("copies > 0")
+    return put_back(mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
