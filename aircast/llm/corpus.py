@@ -17,7 +17,7 @@ from aircast.sources.tables import read_table
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 # Bytes of text that a Python task works on at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -39,7 +39,7 @@ def _byte_letters() -> list[str]:
 class WordEncoder:
     """Encodes texts with a tokenizers file, remembering up to ``capacity`` distinct words."""
 
-    def __init__(self, path: str, capacity: int = 400_000):
+    def __init__(self, path: str, capacity: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
