@@ -139,18 +139,28 @@ def with_candidates(docs: DataFrame) -> DataFrame:
     return docs.select(*[f.name for f in others], "text").mapInArrow(run, schema)
 
 
-def fit_secret_forest(labelled: DataFrame, trees: int = 40, depth: int = 7) -> RandomForestClassificationModel:
+def fit_secret_forest(labelled: DataFrame, trees: int = 40, depth: int = 7) -> RandomForestClassificationModel | None:
     """Train on ``labelled(text, start, end, is_secret)``: findings that someone has judged, in their texts.
 
     ``start`` and ``end`` are code points; ``is_secret`` is 1 or 0.  Both labels must occur.
+    Without any finding there is no forest.
     """
+    if labelled.isEmpty():
+        return None
     spans = with_candidates(labelled.select("text", F.col("start").alias("from"), F.col("end").alias("to"), F.col("is_secret").cast("double")))
     rows = spans.where("start < to and end > from").select("is_secret", array_to_vector("features").alias("features"))
     return RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=7).fit(rows.coalesce(4))
 
 
-def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
-    """All candidates of ``docs(doc_id, text)`` with their ``score`` (0 to 1) and whether they are secrets (0.5 or more)."""
+def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
+    """All candidates of ``docs(doc_id, text)`` with their ``score`` (0 to 1) and whether they are secrets (0.5 or more).
+
+    Null and empty texts and empty tables have none; repeated rows are scanned
+    each; other columns aren't read.  Without a forest every candidate counts as
+    a secret, with score 1.
+    """
     found = with_candidates(docs.select("doc_id", "text")).withColumn("features", array_to_vector("features"))
+    if forest is None:
+        return found.select("doc_id", "start", "end", "sha256", F.lit(1.0).alias("score"), F.lit(True).alias("is_secret"))
     scored = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "start", "end", "sha256", "score", (F.col("score") >= 0.5).alias("is_secret"))
