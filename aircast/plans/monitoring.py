@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aircast import config
 from aircast.functions import timefmt
-from aircast.operators import coverage, outlook, providers
+from aircast.operators import coverage, neighbours, outlook, providers
+from aircast.operators import readings as rd
 from aircast.plans.features import DAILY_ROLLUP_SQL, daily_rollup
 from aircast.plans.payloads import FALLBACK_CTE, element_sql
-from aircast.plans.sqlparts import level, pm25_index
+from aircast.plans.sqlparts import CLEAN_CTE, level, pm25_index
 from aircast.sources import tables
 
 # End of the period in which hours can be missing (replaces the wall clock).
@@ -62,6 +63,32 @@ FROM placed GROUP BY station_id, first, (h - first) // {coverage.REQUEST_HOURS}
 """
 
 
+def neighbour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's missing hours, estimated from its nearest stations."""
+    readings, stations = tables.readings(spark, data_dir), tables.stations(spark, data_dir)
+    needed = readings.select("station_id", "timestamp", "ingest_seq", "us_aqi", "pm2_5")
+    return neighbours.neighbour_gap_fill(rd.clean_readings(needed, stations), stations)
+
+
+NEIGHBOUR_GAP_FILL_SQL = f"""
+WITH {CLEAN_CTE.strip()},
+v AS (SELECT station_id, date_trunc('hour', timestamp) AS h, avg(coalesce(us_aqi, {pm25_index('pm2_5')})) AS v
+      FROM clean GROUP BY 1, 2 HAVING v IS NOT NULL),
+cal AS (SELECT station_id, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM v GROUP BY station_id),
+missing AS (SELECT * FROM cal ANTI JOIN v USING (station_id, h)),
+s AS (SELECT station_id, radians(latitude) AS lat, radians(longitude) AS lon FROM stations
+      WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (SELECT a.station_id, b.station_id AS other, 2 * {neighbours.EARTH_KM} * asin(least(1, sqrt(
+            sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) AS km
+          FROM s a JOIN s b ON a.station_id <> b.station_id),
+near AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY km, other) <= {neighbours.NEIGHBOURS})
+SELECT m.station_id, m.h AS timestamp, sum(v.v / greatest(km, 1)) / sum(1 / greatest(km, 1)) AS aqi,
+       CAST(count(*) AS INTEGER) AS neighbours, min(km) AS nearest_km
+FROM missing m JOIN near n ON n.station_id = m.station_id JOIN v ON v.station_id = n.other AND v.h = m.h
+GROUP BY m.station_id, m.h
+"""
+
+
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of consecutive days at or above the alert threshold."""
     return outlook.pollution_episodes(daily_rollup(spark, data_dir))
