@@ -24,6 +24,11 @@ def exact_mean(c) -> Column:
     return F.try_divide(exact_sum(c), F.count(c).cast("double"))
 
 
+def mean_of_sums(total: str, n: str) -> Column:
+    """Mean over groups that are already added up, from their exact totals and counts."""
+    return F.try_divide(F.sum(total).cast("double"), F.sum(n).cast("double"))
+
+
 def pairwise_moments(df, keys: list[str], variables: list[str], pairs: list[tuple[str, str]], prefix: str = "p"):
     """Per group, the moments of every pair over its pairwise-complete rows.
 

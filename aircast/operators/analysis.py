@@ -106,13 +106,11 @@ def pm25_trend_line(readings: DataFrame) -> DataFrame:
                     F.when(ok, F.col("_slope")).alias("slope"), F.when(ok, F.col("_icpt")).alias("intercept"))
 
 
-def slot_means(known: DataFrame, tz_col: str = "timezone") -> DataFrame:
-    """Mean display AQI per station, local weekday (Monday 0) and hour; empty slots absent."""
-    v = with_display(known).where(F.col("aqi_display").isNotNull())
+def slot_means(shown: DataFrame, tz_col: str = "timezone") -> DataFrame:
+    """Mean of ``shown_values`` per station, local weekday (Monday 0) and hour; empty slots absent."""
     lt = timefmt.local_time("timestamp", tz_col)
-    v = v.select("station_id", timefmt.weekday0(lt).alias("weekday_no"), F.hour(lt).cast("int").alias("hour"),
-                 "aqi_display")
-    return v.groupBy("station_id", "weekday_no", "hour").agg(stats.exact_mean("aqi_display").alias("mean"))
+    v = shown.select("station_id", timefmt.weekday0(lt).alias("weekday_no"), F.hour(lt).cast("int").alias("hour"), "total", "n")
+    return v.groupBy("station_id", "weekday_no", "hour").agg(stats.mean_of_sums("total", "n").alias("mean"))
 
 
 def weekday_hour_pivot(slots: DataFrame) -> DataFrame:
@@ -176,14 +174,6 @@ def seeded_sample(readings: DataFrame, size: int = 2500, seed: int = 42, slack:
             .unionByName(redo.where(F.col("_r") <= size).select(*cols)))
 
 
-def daily_display_means(known: DataFrame, tz_col: str = "timezone") -> DataFrame:
-    """Dense local-day calendar of mean display AQI per station."""
-    from aircast.operators.daily import daily_means_dense
-    v = with_display(known).where(F.col("aqi_display").isNotNull())
-    v = v.select("station_id", timefmt.local_date("timestamp", tz_col).alias("date"), "aqi_display")
-    return daily_means_dense(v, ["aqi_display"]).withColumnRenamed("aqi_display", "daily_mean")
-
-
 def eda_summary(daily: DataFrame, mix: DataFrame, drivers: DataFrame, extremes: DataFrame) -> DataFrame:
     """One summary row per station from the daily means, band mix, drivers and slots."""
     d = daily.groupBy("station_id").agg(

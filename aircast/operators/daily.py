@@ -55,20 +55,23 @@ def daily_resample(clean: DataFrame, tz_col: str = "timezone") -> DataFrame:
     return daily_means_dense(v, ["aqi", "pm2_5", "pm10"]).select("station_id", "date", "aqi", "pm2_5", "pm10")
 
 
-def daily_trend(readings: DataFrame, tz_col: str = "timezone") -> DataFrame:
-    """Seven-day trailing mean of daily mean display AQI on a dense local calendar.
+def daily_shown_means(shown: DataFrame, tz_col: str = "timezone") -> DataFrame:
+    """``daily_mean`` of ``shown_values`` per station on a dense local calendar."""
+    v = shown.select("station_id", timefmt.local_date("timestamp", tz_col).alias("date"), "total", "n")
+    means = v.groupBy("station_id", "date").agg(stats.mean_of_sums("total", "n").alias("daily_mean"))
+    return dense_calendar(means).join(means, ["station_id", "date"], "left")
 
-    Rows without a value are ignored; a trend needs one non-null day in its
-    seven-day frame.  The calendar is dense, so seven rows are seven days.
+
+def daily_trend(means: DataFrame) -> DataFrame:
+    """Seven-day trailing mean of ``daily_shown_means``.
+
+    A trend needs one non-null day in its seven-day frame.  The calendar is
+    dense, so seven rows are seven days.
     """
-    value = F.coalesce(F.col("us_aqi"), F.col("aqi"))
-    v = readings.where(value.isNotNull()).select(
-        "station_id", timefmt.local_date("timestamp", tz_col).alias("date"), value.alias("value"))
-    dense = daily_means_dense(v, ["value"]).withColumnRenamed("value", "daily_mean")
     w = Window.partitionBy("station_id").orderBy("date").rowsBetween(-6, 0)
     trend = F.try_divide(F.sum(F.col("daily_mean").cast(stats.EXACT)).over(w).cast("double"),
                          F.count("daily_mean").over(w).cast("double"))
-    return dense.select("station_id", "date", "daily_mean", trend.alias("trend_7d"))
+    return means.select("station_id", "date", "daily_mean", trend.alias("trend_7d"))
 
 
 def utc_value_rows(clean: DataFrame) -> DataFrame:

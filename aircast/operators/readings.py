@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aircast.functions import aqi as aqi_fn
+from aircast.functions import stats
 
 SERIES_KEYS = ["station_id", "timestamp"]
 
@@ -80,14 +81,13 @@ def resolve_aqi(df: DataFrame) -> DataFrame:
     return df.withColumn("aqi_raw", F.col("aqi")).withColumn("aqi", us).withColumn("us_aqi", F.col("aqi"))
 
 
-def value_or_raw(df: DataFrame, name: str = "x") -> DataFrame:
-    """``name`` = ``us_aqi`` else ``aqi`` (the value shown for a reading)."""
-    return df.withColumn(name, F.coalesce(F.col("us_aqi"), F.col("aqi")))
+def shown_values(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Total and count of the shown AQI per registered station and reading time, with the station's zone.
 
-
-def normalized_value(df: DataFrame, name: str = "value") -> DataFrame:
-    """US-scale value of a reading: ``us_aqi`` else ``aqi`` brought onto the US scale.
-
-    A missing value is filled from PM2.5 (negative PM2.5 gives 500).
+    Repeats count, rows without a value don't.  Readings are added up before they
+    meet the stations, so a station weighs no more than its hours in that join.
     """
-    return df.withColumn(name, aqi_fn.normalize_aqi(F.coalesce(F.col("us_aqi"), F.col("aqi")), "pm2_5"))
+    valued = display_aqi(readings).where(F.col("aqi_display").isNotNull())
+    sums = valued.groupBy(*SERIES_KEYS).agg(
+        F.sum(F.col("aqi_display").cast(stats.EXACT)).alias("total"), F.count(F.lit(1)).alias("n"))
+    return sums.join(stations.select("station_id", "timezone"), "station_id")

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from aircast import config
 from aircast.operators import analysis as an
+from aircast.operators import daily
 from aircast.operators import readings as rd
 from aircast.plans.sqlparts import KNOWN_CTE, category
 from aircast.sources import tables
 from aircast.session import work_path
 
 
-def _known(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rd.known_stations(tables.readings(spark, data_dir), tables.stations(spark, data_dir))
+def _shown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.shown_values(tables.readings(spark, data_dir), tables.stations(spark, data_dir))
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ FROM v GROUP BY station_id
 
 def weekday_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean display AQI by local weekday (rows) and hour (columns) per station."""
-    return an.weekday_hour_pivot(an.slot_means(_known(spark, data_dir)))
+    return an.weekday_hour_pivot(an.slot_means(_shown(spark, data_dir)))
 
 
 _SLOTS_CTE = f"""
@@ -111,7 +112,7 @@ FROM c
 
 def extreme_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday-hour slots with the highest and lowest mean display AQI per station."""
-    return an.extreme_slots(an.slot_means(_known(spark, data_dir)))
+    return an.extreme_slots(an.slot_means(_shown(spark, data_dir)))
 
 
 EXTREME_SLOTS_SQL = f"""
@@ -129,16 +130,19 @@ def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.seeded_sample(tables.readings(spark, data_dir))
 
 
-def eda_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The analysis tables behind the summary: daily trend, band mix, drivers, weekday-hour slots."""
-    from aircast.operators import daily
-    known = _known(spark, data_dir)
-    slots = an.slot_means(known)
+def eda_tables(spark: SparkSession, data_dir: str, shown: DataFrame) -> dict[str, DataFrame]:
+    """The analysis tables behind the summary: daily trend, band mix, drivers, weekday-hour slots.
+
+    ``shown`` has the values of ``shown_values``, from which all but the band mix and the drivers come.
+    """
+    readings, registered = tables.readings(spark, data_dir), tables.stations(spark, data_dir).select("station_id")
+    slots = an.slot_means(shown)
+    days = daily.daily_shown_means(shown)
     return {
-        "daily_means": an.daily_display_means(known),
-        "daily_trend": daily.daily_trend(known),
-        "category_mix": an.category_mix(known),
-        "drivers": an.pollutant_drivers(known),
+        "daily_means": days,
+        "daily_trend": daily.daily_trend(days),
+        "category_mix": an.category_mix(readings).join(registered, "station_id", "left_semi"),
+        "drivers": an.pollutant_drivers(readings).join(registered, "station_id", "left_semi"),
         "weekday_hour": an.weekday_hour_pivot(slots),
         "extremes": an.extreme_slots(slots),
     }
@@ -146,7 +150,7 @@ def eda_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-station exploratory summary (the returned part of the report job)."""
-    t = eda_tables(spark, data_dir)
+    t = eda_tables(spark, data_dir, _shown(spark, data_dir))
     return an.eda_summary(t["daily_means"], t["category_mix"], t["drivers"], t["extremes"])
 
 
@@ -159,18 +163,17 @@ def eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None
     returns the summary read back from its documents.
     """
     out = output_dir or work_path(spark, "eda_report")
-    t = eda_tables(spark, data_dir)
-    # The summary is built from the written tables, so each aggregate over the
-    # readings runs once.
-    for name in ("daily_trend", "category_mix", "drivers", "weekday_hour", "daily_means", "extremes"):
-        t[name].write.mode("overwrite").parquet(f"{out}/{name}")
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in ("daily_means", "category_mix", "drivers",
-                                                                        "extremes")}
-    summary = an.eda_summary(written["daily_means"], written["category_mix"], written["drivers"],
-                             written["extremes"])
+
+    def written(name: str, table: DataFrame) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{out}/{name}")
+
+    # Everything further is built from written tables, so that each aggregate over the readings runs once.
+    shown = written("shown_values", _shown(spark, data_dir))
+    t = {name: written(name, table) for name, table in eda_tables(spark, data_dir, shown).items()}
+    summary = an.eda_summary(t["daily_means"], t["category_mix"], t["drivers"], t["extremes"])
     summary.write.mode("overwrite").json(f"{out}/summary")
-    schema = summary.schema
-    return spark.read.schema(schema).json(f"{out}/summary")
+    return spark.read.schema(summary.schema).json(f"{out}/summary")
 
 
 EDA_REPORT_SQL = f"""

@@ -350,8 +350,8 @@ FROM cal LEFT JOIN m ON cal.station_id = m.station_id AND cal.date = m.date
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day trailing mean of daily AQI on a dense local calendar."""
     from aircast.operators import daily
-    known = rd.known_stations(tables.readings(spark, data_dir), tables.stations(spark, data_dir))
-    return daily.daily_trend(known)
+    shown = rd.shown_values(tables.readings(spark, data_dir), tables.stations(spark, data_dir))
+    return daily.daily_trend(daily.daily_shown_means(shown))
 
 
 DAILY_TREND_SQL = f"""
