@@ -10,17 +10,17 @@ late revisions the batch result accepts):
 
 Per micro-batch: keep the batch rows that are new or newer than the state
 (a replayed batch therefore changes nothing), upsert them into ``readings``,
-and for every affected station recompute the features from its earliest
-changed timestamp on (lags and frames count rows, so a change moves only
-later rows).  Old feature rows in that suffix are replaced or, when a
-revision makes them incomplete, removed.
+and recompute the features of each changed row and the 72 after it.  Lags and
+frames count rows and reach back 72 at most, so all others stay as they are,
+also after a revision of an old reading.  Old feature rows are replaced or,
+when a revision makes them incomplete, removed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aircast.operators import features as ft
@@ -33,6 +33,9 @@ KEYS = ["station_id", "timestamp"]
 # days of state read by default to find them.
 CONTEXT_ROWS = 72
 CONTEXT_DAYS = 7
+# Rows read around a change.  More than needed, as a clock set back over midnight
+# puts a few readings on the date before.
+SPARE_ROWS = 2 * CONTEXT_ROWS
 STATE_COLUMNS = ["station_id", "timestamp", "ingest_seq", "aqi", "us_aqi", "co", "no", "no2", "o3", "so2",
                  "pm2_5", "pm10", "nh3", "source", "timezone", "reference_aqi", "date"]
 
@@ -60,38 +63,59 @@ def apply_batch(spark: SparkSession, batch: DataFrame, stations: DataFrame, out:
         return
     store.upsert(spark, changed, readings_path)
 
-    starts = changed.groupBy("station_id").agg(F.min("timestamp").alias("_from"))
-    first_date = changed.agg(F.min("date")).first()[0]
-    series = affected_series(spark, readings_path, first_date, starts)
-    full = ft.add_hourly_features(series.drop("date"))
-    fresh = (full.where(F.col("timestamp") >= F.col("_from"))
-             .dropna("any", subset=ft.STORE_COLUMNS).select(*ft.STORE_COLUMNS, "date"))
+    days = days_to_read(day_counts(spark, readings_path, changed)).checkpoint(eager=True)
+    # At most the calendar's dates; as literals they prune the partitions of both tables.
+    dates = F.col("date").isin([row.date for row in days.select("date").distinct().collect()])
+    series = spark.read.parquet(readings_path).where(dates).join(days, ["station_id", "date"])
+    marked = series.join(changed.select(*KEYS, F.lit(True).alias("_changed")), KEYS, "left")
+    reach = ft.series_window().rowsBetween(-CONTEXT_ROWS, 0)
+    full = ft.add_hourly_features(marked.drop("date")).withColumn("_moved", F.max("_changed").over(reach))
+    moved = full.where("_moved").select(*ft.STORE_COLUMNS, "date").checkpoint(eager=True)
+    fresh = moved.dropna("any", subset=ft.STORE_COLUMNS)
     replace = None
     if store.exists(spark, features_path):
-        old = store.read(spark, features_path).where(F.col("date") >= F.lit(first_date)).join(starts, "station_id")
-        replace = old.where(F.col("timestamp") >= F.col("_from")).select(*KEYS, "date")
+        replace = store.read(spark, features_path).where(dates).select(*KEYS, "date").join(moved.select(*KEYS), KEYS, "left_semi")
     store.upsert(spark, fresh, features_path, replace=replace)
 
 
-def affected_series(spark: SparkSession, readings_path: str, first_date: dt.date, starts: DataFrame) -> DataFrame:
-    """State rows needed to recompute each affected station from its first change on.
+def day_counts(spark: SparkSession, readings_path: str, changed: DataFrame) -> DataFrame:
+    """Rows (``n``) per affected station and local date of the state, and whether any of them ``changed``.
 
-    Only date partitions from ``CONTEXT_DAYS`` before ``first_date``, the
-    earliest changed date, are read (partition pruning).  Older ones are read
-    only if a station has fewer than ``CONTEXT_ROWS`` rows before its first
-    change in that range (a sparse series), and for such stations alone.
+    Starts ``CONTEXT_DAYS`` before the earliest changed date.  Older dates are
+    counted only for stations with fewer rows than a day's features may look
+    back on between there and their first change (a sparse series).
     """
-    state = spark.read.parquet(readings_path)
-    recent = state.where(F.col("date") >= F.lit(first_date - dt.timedelta(CONTEXT_DAYS))).join(starts, "station_id")
-    before = recent.where(F.col("timestamp") < F.col("_from")).groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("_k"))
-    sparse = starts.join(before, "station_id", "left").where(
-        F.coalesce(F.col("_k"), F.lit(0)) < CONTEXT_ROWS).select("station_id").checkpoint(eager=True)
-    if sparse.isEmpty():
-        return recent
-    older = state.where(F.col("date") < F.lit(first_date - dt.timedelta(CONTEXT_DAYS)))
-    older = older.join(starts.join(sparse, "station_id", "left_semi"), "station_id")
-    return recent.unionByName(older.select(*recent.columns))
+    state = spark.read.parquet(readings_path).select("station_id", "date")
+    touched = changed.groupBy("station_id", "date").agg(F.lit(True).alias("changed"))
+    starts = touched.groupBy("station_id").agg(F.min("date").alias("first"))
+    begin = F.lit(changed.agg(F.min("date")).first()[0] - dt.timedelta(CONTEXT_DAYS))
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("station_id", "date").agg(F.count(F.lit(1)).alias("n"))
+
+    recent = count(state.where(F.col("date") >= begin).join(starts, "station_id", "left_semi")).checkpoint(eager=True)
+    before = recent.join(starts, "station_id").groupBy("station_id").agg(
+        F.sum(F.when(F.col("date") < F.col("first"), F.col("n")).otherwise(0)).alias("held"))
+    sparse = before.where(F.col("held") < SPARE_ROWS).select("station_id")
+    if not sparse.isEmpty():
+        recent = recent.unionByName(count(state.where(F.col("date") < begin).join(sparse, "station_id", "left_semi")))
+    return recent.join(touched, ["station_id", "date"], "left").withColumn("changed", F.coalesce("changed", F.lit(False)))
+
+
+def days_to_read(days: DataFrame) -> DataFrame:
+    """The ``(station_id, date)`` that hold rows moved by a change, or rows that those look back on.
+
+    Days apart from each other may be read without the ones between: enough rows
+    follow each change and precede each moved row.
+    """
+    by_date = Window.partitionBy("station_id").orderBy("date")
+    past = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    ahead = by_date.rowsBetween(0, Window.unboundedFollowing)
+    summed = days.withColumn("upto", F.sum("n").over(past)).withColumn("start", F.col("upto") - F.col("n"))
+    since = F.col("start") - F.max(F.when(F.col("changed"), F.col("upto"))).over(past)
+    moved = summed.withColumn("moved", F.coalesce(since < SPARE_ROWS, F.lit(False)))
+    until = F.min(F.when(F.col("moved"), F.col("start"))).over(ahead) - F.col("upto")
+    return moved.withColumn("until", until).where(F.col("until") < SPARE_ROWS).select("station_id", "date")
 
 
 def start_refresh(spark: SparkSession, readings: DataFrame, stations: DataFrame, out: str, checkpoint: str,

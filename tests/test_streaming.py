@@ -1,5 +1,6 @@
 """Streaming jobs: late, revised and repeated batches, restarts, and equality with batch results."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -108,6 +109,38 @@ def test_refresh_removes_days_that_a_revision_empties(spark, odd_dir):
     assert 0 < len(got) < before - 24
 
 
+def test_late_revisions_move_only_the_rows_after_them(spark, odd_dir):
+    stations = tables.stations(spark, odd_dir).orderBy("station_id").limit(1)
+    station = stations.first().station_id
+    # Made up for the test: 60 days of readings every two hours, then one revised, one added and one recent reading.
+    columns = {"aqi": 3.0, "co": 200.0, "no": 1.0, "no2": 9.0, "o3": 40.0, "so2": 5.0, "pm10": 30.0, "nh3": 2.0, "source": "openmeteo"}
+    schema = "ingest_seq long, station_id long, timestamp timestamp, us_aqi double, pm2_5 double"
+
+    def readings(rows):
+        at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+        made = spark.createDataFrame([(seq, station, at + dt.timedelta(hours=h), v, v / 2) for seq, h, v in rows], schema)
+        return made.withColumns({c: F.lit(v) for c, v in columns.items()} | {"received_at": F.col("timestamp")})
+
+    first = readings([(h, h, 50.0 + h % 37) for h in range(0, 1440, 2)])
+    late = readings([(5000, 240, 400.0), (5001, 601, 300.0), (5002, 1440, 90.0)])
+    out = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    refresh.apply_batch(spark, first, stations, out)
+    refresh.apply_batch(spark, late, stations, out)
+    clean = rd.clean_readings(first.unionByName(late), stations)
+    want = ft.add_hourly_features(clean).dropna("any", subset=ft.STORE_COLUMNS).select(*ft.STORE_COLUMNS)
+    assert want.count() > 600
+    _close_rows(_rows(refresh.read_features(spark, out), ft.STORE_COLUMNS), _rows(want, ft.STORE_COLUMNS))
+
+
+def test_days_far_from_a_change_are_not_read(spark):
+    start = dt.date(2026, 1, 1)
+    days = spark.createDataFrame([(1, start + dt.timedelta(d), 24, d in (20, 70)) for d in range(100)],
+                                 "station_id long, date date, n long, changed boolean")
+    read = sorted((r.date - start).days for r in refresh.days_to_read(days).collect())
+    # Six days of 24 rows hold the 144 rows kept on either side.
+    assert read == [*range(14, 27), *range(64, 77)]
+
+
 def test_board_keeps_newest_reading_across_restart(spark, odd_dir, landing):
     root, _ = landing
     src = tempfile.mkdtemp(prefix="board-src-", dir="/tmp")
