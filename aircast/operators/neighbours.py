@@ -57,7 +57,9 @@ def neighbour_gap_fill(clean: DataFrame, stations: DataFrame) -> DataFrame:
     by 1 / distance (at least 1 km).  Estimates don't feed other estimates.
     """
     hours = clean.select("station_id", clock_hour("timestamp").alias("hour"), aqi_fn.resolved_aqi("us_aqi", "pm2_5").alias("aqi"))
-    hours = hours.groupBy("station_id", "hour").agg(stats.exact_mean("aqi").alias("value")).where("value is not null")
+    hours = hours.groupBy("station_id", "hour").agg(stats.exact_mean("aqi").alias("value"))
+    # Both uses below need all three; stated here, Spark computes the hours once for both.
+    hours = hours.where("value is not null and station_id is not null and hour is not null")
     following = F.lead("hour").over(Window.partitionBy("station_id").orderBy("hour"))
     gaps = hours.select("station_id", (F.col("hour") + 1).alias("first"), (following - 1).alias("last")).where("first <= last")
     missing = gaps.select("station_id", F.explode(F.sequence("first", "last")).alias("hour"))
