@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aircast.session import ensure_utc
 
-READING_COLUMNS = [
-    "ingest_seq", "station_id", "timestamp", "received_at", "aqi", "us_aqi",
-    "co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3", "source",
-]
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; Spark prunes columns and pushes filters into the scan.
