@@ -39,6 +39,7 @@ def test_stored_models_predict_as_fitted(spark, rows):
         "ridge": (rg.fit_ridge(fitted), lambda m: rg.predict_long(m, scaled, clip_range=None)),
         "forest": (trees.fit_per_horizon(fitted, "forest", small), lambda m: trees.predict_long(m, scaled, clip=False)),
         "boosted": (trees.fit_per_horizon(fitted, "boosted", dict(maxIter=5, maxDepth=2, seed=1)), lambda m: trees.predict_long(m, scaled, clip=False)),
+        "stumps": (trees.fit_per_horizon(fitted, "boosted"), lambda m: trees.predict_long(m, scaled, clip=False)),
         "network": (mlp.MLPModel(mlp.init_params(1), list(FEATURES), list(TARGETS)), lambda m: mlp.predict_long(m, scaled, clip=False)),
     }
     weights = [r for name, (model, _) in models.items() for r in artifacts.artifact_rows(name, artifacts.model_layers(model))]
