@@ -32,8 +32,9 @@ def provider_bias(responses: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station and variable, how the fallback's values differ from the primary's.
 
     One aggregate by station and hour picks each provider's latest value and
-    pairs them.  Differences and correlation then come from one pass: Spark's
-    ``corr`` keeps moments about running means, which merge across tasks.
+    pairs them.  Differences and correlation then come from one pass over moments
+    about running means, which merge across tasks.  Spark's ``corr`` takes the same
+    ones, but fails on a station with a constant value.
     """
     values = F.struct(*VARIABLES)
     order = F.struct(*DELIVERY)
@@ -46,6 +47,7 @@ def provider_bias(responses: DataFrame, stations: DataFrame) -> DataFrame:
     x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
     figures = pairs.groupBy("station_id", "variable").agg(
         F.count_if(both).alias("n"), F.avg(y - x).alias("mean_diff"), F.sqrt(F.avg((y - x) * (y - x))).alias("rms_diff"),
-        (F.min(x) < F.max(x)).alias("x_varies"), (F.min(y) < F.max(y)).alias("y_varies"), F.corr(y, x).alias("r"))
+        (F.min(x) < F.max(x)).alias("x_varies"), (F.min(y) < F.max(y)).alias("y_varies"),
+        F.try_divide(F.covar_pop(y, x), F.stddev_pop(x) * F.stddev_pop(y)).alias("r"))
     return figures.select("station_id", "variable", "n", "mean_diff", "rms_diff",
                           F.when(F.col("x_varies") & F.col("y_varies"), F.col("r")).alias("r"))
