@@ -18,7 +18,7 @@ cut into fragments, and documents are compared fragment by fragment:
 Nodes listed together are compared in three rounds, so that a large group of near
 copies is one component before all its pairs would be compared: each node with a
 few neighbours in the list; then with one node of every other component in the
-list; and at last with all nodes of other components in the list.  No round
+list; and at last with the other nodes of other components in the list.  No round
 repeats a comparison.
 Pairs whose sizes, or whose 512-bit parity sketches (each differing n-gram
 changes one bit), rule the threshold out are dropped before counting.  The sketch
@@ -335,14 +335,16 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
     seen = stage(possible_pairs(neighbours, sizes, F.col("a.before") == F.col("b.node")), "shingle-pairs")
     parts = connected_components(stage(compared(seen), "shingle-links"))
     by_root = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+    first = Window.partitionBy("key", "root").orderBy("node")
     for every_node in (False, True):
         labelled = together.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-        labelled = stage(labelled.join(mixed, "key", "left_semi"), "shingle-mixed")
-        first = Window.partitionBy("key", "root").orderBy("node")
-        others = labelled if every_node else labelled.withColumn("turn", F.row_number().over(first)).where("turn = 1")
+        labelled = stage(labelled.join(mixed, "key", "left_semi").withColumn("turn", F.row_number().over(first)), "shingle-mixed")
+        others = labelled if every_node else labelled.where("turn = 1")
         pairs = possible_pairs(labelled, others, by_root & (F.col("a.node") < F.col("b.node")) if every_node else by_root)
         pairs = stage(pairs.join(seen, ["a", "b"], "left_anti"), "shingle-pairs")
+        # The first nodes of all components have now met every node of the others in their list.
+        together = labelled.where("turn > 1").drop("root", "turn")
         if pairs.isEmpty():
             continue
         seen = seen.unionByName(pairs)
