@@ -15,11 +15,14 @@ cut into fragments, and documents are compared fragment by fragment:
 3. **Overlaps.**  For candidates, the overlap is counted in each fragment
    separately and summed per pair.
 
-Nodes listed together are compared in three rounds, so that a large group of near
-copies is one component before all its pairs would be compared: each node with a
-few neighbours in the list; then with one node of every other component in the
-list; and at last with the other nodes of other components in the list.  No round
-repeats a comparison.
+Nodes listed together are compared in rounds, so that a large group of near
+copies is one component before all its pairs would be compared.  In a round, each
+node is compared with one node, the hub, of its list's largest component: at first
+with the node that has most in common with others, as an original has among its
+edited copies, then with one drawn by lot.  A hub has then met all others of its
+list and leaves it.  Two more rounds do the rest: each node is compared with one
+node of every other component in the list, and then with the other nodes of other
+components in the list.  No round repeats a comparison.
 Pairs whose sizes, or whose 512-bit parity sketches (each differing n-gram
 changes one bit), rule the threshold out are dropped before counting.  The sketch
 of a large set holds the first part of the order only, and its limit leaves room
@@ -50,8 +53,8 @@ _STEP, _MIX_A, _MIX_B = U(0x9E3779B97F4A7C15), U(0xBF58476D1CE4E5B9), U(0x94D049
 # Fragments in which overlaps are counted.
 COUNT_BITS = 2
 
-# Nodes before it in a list that a node is compared with at first.
-NEIGHBOURS = 4
+# Rounds that compare each node with one other of its list.
+HUB_ROUNDS = 2
 
 # 64-bit columns of a set's parity sketch.
 PARITY = [f"parity_{i}" for i in range(8)]
@@ -260,7 +263,29 @@ def _possible(percent: int):
     """Whether sizes and parity sketches of nodes ``a`` and ``b`` allow a link."""
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
     bits = sum(F.bit_count(F.col(f"a.{p}").bitwiseXOR(F.col(f"b.{p}"))) for p in PARITY)
-    return (F.col("a.band") == F.col("b.band")) & (100 * small >= percent * large) & (bits <= F.least("a.most_bits", "b.most_bits"))
+    return (100 * small >= percent * large) & (bits <= F.least("a.most_bits", "b.most_bits"))
+
+
+def _ordered_pairs(joined: DataFrame) -> DataFrame:
+    """Each pair of nodes ``a`` and ``b`` once, the smaller node first, with their sizes."""
+    low, high = F.struct("a.node", "a.n_shingles"), F.struct("b.node", "b.n_shingles")
+    return joined.select(F.least(low, high).alias("low"), F.greatest(low, high).alias("high")).select(
+        F.col("low.node").alias("a"), F.col("high.node").alias("b"), F.col("low.n_shingles").alias("n_a"), F.col("high.n_shingles").alias("n_b")).distinct()
+
+
+def _with_roots(lists: DataFrame, parts: DataFrame | None) -> DataFrame:
+    if parts is None:
+        return lists.withColumn("root", F.col("node"))
+    return lists.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _with_hubs(lists: DataFrame, parts: DataFrame | None, by_lot: bool) -> DataFrame:
+    """The rows of lists with several components, with their ``root`` and their list's ``hub`` and its ``hub_root``."""
+    labelled = _with_roots(lists, parts)
+    rank = F.xxhash64("key", "node") if by_lot else F.col("shared")
+    groups = labelled.groupBy("key", "root").agg(F.count("*").alias("n"), F.max(F.struct(rank.alias("rank"), "node")).alias("top"))
+    hubs = groups.groupBy("key").agg(F.max(F.struct("n", "top", "root")).alias("first"), F.count("*").alias("roots")).where("roots > 1")
+    return labelled.join(hubs.select("key", F.col("first.top.node").alias("hub"), F.col("first.root").alias("hub_root")), "key")
 
 
 def _overlapping(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -307,22 +332,14 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
     classes = stage(sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_id")), "shingle-classes")
 
     listed = rows.where(F.size("keys") > 0).drop("doc_id", "own").dropDuplicates(["node", "band"])
-    by_key = Window.partitionBy("key").orderBy("node")
-    together = (listed.select("node", "band", F.explode("keys").alias("key"))
-                .withColumns({f"before_{i}": F.lag("node", i).over(by_key) for i in range(1, NEIGHBOURS + 1)} | {"after": F.lead("node").over(by_key)})
-                .where("before_1 is not null or after is not null")
-                .select("node", "band", "key", F.array_compact(F.array(*[f"before_{i}" for i in range(1, NEIGHBOURS + 1)])).alias("before")))
-    together = stage(together.join(listed.drop("keys"), ["node", "band"]), "shingle-listed")
+    lists = stage(listed.select("node", "band", F.explode("keys").alias("key"))
+                  .withColumn("shared", F.count("*").over(Window.partitionBy("key"))).where("shared > 1"), "shingle-lists")
+    shared = lists.groupBy("node", "band").agg(F.sum("shared").alias("shared"))
+    sketches = stage(listed.drop("keys").join(shared, ["node", "band"]), "shingle-sketches")
+    lists = lists.drop("shared").join(shared, ["node", "band"])
 
     own = docs.select(F.col("doc_id").cast("long"), "text").alias("d")
 
-    def possible_pairs(a: DataFrame, b: DataFrame, condition) -> DataFrame:
-        """Pairs that sizes and sketches allow, the smaller node first."""
-        return a.alias("a").join(b.alias("b"), condition & _possible(percent)).select(
-            F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"),
-            F.when(F.col("a.node") < F.col("b.node"), F.col("a.n_shingles")).otherwise(F.col("b.n_shingles")).alias("n_a"),
-            F.when(F.col("a.node") < F.col("b.node"), F.col("b.n_shingles")).otherwise(F.col("a.n_shingles")).alias("n_b")).distinct()
-
     def compared(pairs: DataFrame) -> DataFrame:
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         ids = sized_ids(classes.join(nodes, "node", "left_semi").select(F.col("first_id").alias("doc_id")).distinct())
@@ -330,25 +347,43 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
         fragments = stage(_fragments(texts, width).dropDuplicates(["node", "fragment"]), "shingle-fragments")
         return _overlapping(pairs, fragments, percent)
 
-    sizes = together.drop("key", "before").distinct()
-    neighbours = together.withColumn("before", F.explode("before")).drop("key").distinct()
-    seen = stage(possible_pairs(neighbours, sizes, F.col("a.before") == F.col("b.node")), "shingle-pairs")
-    parts = connected_components(stage(compared(seen), "shingle-links"))
-    by_root = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+    def joined(parts: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        links = compared(pairs)
+        return connected_components(links if parts is None else parts.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+
+    parts = seen = None
+    for number in range(HUB_ROUNDS):
+        lists = stage(_with_hubs(lists, parts, by_lot=number > 0), "shingle-hubs")
+        met = lists.where("root <> hub_root").select("node", "hub", "band").distinct()
+        pairs = _ordered_pairs(
+            met.join(sketches, ["node", "band"]).alias("a").join(
+                sketches.alias("b"), (F.col("a.hub") == F.col("b.node")) & (F.col("a.band") == F.col("b.band")) & _possible(percent)))
+        pairs = stage(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "shingle-pairs")
+        lists = lists.where("node <> hub").select("node", "band", "key", "shared")
+        seen = pairs if seen is None else seen.unionByName(pairs)
+        if parts is None or not pairs.isEmpty():
+            parts = joined(parts, pairs)
+
     first = Window.partitionBy("key", "root").orderBy("node")
+    before = F.lag("key").over(Window.partitionBy("node", "band").orderBy("key"))
     for every_node in (False, True):
-        labelled = together.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        labelled = _with_roots(lists.select("node", "band", "key"), parts)
         mixed = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-        labelled = stage(labelled.join(mixed, "key", "left_semi").withColumn("turn", F.row_number().over(first)), "shingle-mixed")
-        others = labelled if every_node else labelled.where("turn = 1")
-        pairs = possible_pairs(labelled, others, by_root & (F.col("a.node") < F.col("b.node")) if every_node else by_root)
-        pairs = stage(pairs.join(seen, ["a", "b"], "left_anti"), "shingle-pairs")
+        labelled = stage(labelled.join(mixed, "key", "left_semi").withColumns({"turn": F.row_number().over(first), "before": before})
+                         .join(sketches.drop("shared"), ["node", "band"]), "shingle-mixed")
+        # Nodes that also share the list before this one, in the order of keys, meet there.
+        apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True))
+        if every_node:
+            pairs = labelled.alias("a").join(labelled.alias("b"), apart & (F.col("a.node") < F.col("b.node")) & _possible(percent))
+        else:
+            pairs = labelled.alias("a").join(labelled.where("turn = 1").alias("b"), apart & _possible(percent))
+        pairs = stage(_ordered_pairs(pairs).join(seen, ["a", "b"], "left_anti"), "shingle-pairs")
         # The first nodes of all components have now met every node of the others in their list.
-        together = labelled.where("turn > 1").drop("root", "turn")
+        lists = labelled.where("turn > 1")
         if pairs.isEmpty():
             continue
         seen = seen.unionByName(pairs)
-        parts = connected_components(parts.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(compared(pairs)))
+        parts = joined(parts, pairs)
 
     roots = classes.join(parts, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
